@@ -66,6 +66,11 @@ def in_scope(scope: Scope, ts: str = "block_timestamp") -> Column:
     return (F.col(ts) <= F.lit(scope.end)) & (F.to_date(F.col(ts)) >= F.lit(scope.start))
 
 
+def in_scope_columns(start_col: str, end_col: str, ts: str = "block_timestamp") -> Column:
+    """``in_scope`` with the scope bounds taken from columns (one scope row per incident)."""
+    return (F.col(ts) <= F.col(end_col)) & (F.to_date(F.col(ts)) >= F.col(start_col))
+
+
 def incident_scopes(incidents: DataFrame, latest) -> DataFrame:
     """Scope of every incident as a small table: incident_id, victim_name, victim, start_date, end_ts.
 

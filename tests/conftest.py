@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import math
 import os
@@ -68,8 +69,9 @@ def _norm(v):
         except (ValueError, AttributeError):
             pass
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
-        import datetime as dt
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, decimal.Decimal):
         return _norm(float(v))
     if isinstance(v, int) and not isinstance(v, bool) and abs(v) >= 2**53:
