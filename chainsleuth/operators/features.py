@@ -64,7 +64,7 @@ def victim_feature_table(txs: DataFrame, traces: DataFrame, scope: sc.Scope, lim
     hits = sc.victim_trace_hits(traces, scope)
     sample = materialize(sc.recent_transactions(txs, hits, scope, limit))
     hist_rows = sc.distinct_txs(txs.where(F.col("block_timestamp") <= F.lit(scope.end)))
-    hist = history.history_features(hist_rows, sample_points(sample), restrict_to_points=True)
+    hist = history.history_features(hist_rows, sample_points(sample), restrict_to_points=True, bounded_points=True)
     interact = sc.contract_interact(sample)
     scoped_traces = sc.distinct_traces(traces.where(sc.in_scope(scope)))
     trace_feats = tr.sample_trace_features(scoped_traces, sample)
