@@ -20,8 +20,11 @@ FEATURE_TABLE_COLUMNS = [
     "distinct_was_called_in_sample", "distinct_sender_call_in_sample",
 ]
 
-# Above this many sample rows the per-incident sample is joined by shuffle instead of broadcast.
-BROADCAST_SAMPLE_ROWS = 2_000_000
+# Above this many sample rows (about 200 bytes each, so about 100 MB) the per-incident sample is
+# joined by shuffle instead of broadcast.
+BROADCAST_SAMPLE_ROWS = 500_000
+# Above this many incidents the incident scope table (about 100 bytes a row) is not broadcast.
+BROADCAST_SCOPE_ROWS = 100_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -118,7 +121,7 @@ def incident_feature_tables(txs: DataFrame, traces: DataFrame, incidents: DataFr
     small = n_incidents * limit <= BROADCAST_SAMPLE_ROWS
     sample = materialize(incident_samples(txs, traces, scopes, limit, broadcast_scopes=small))
     points = sample_points(sample).dropDuplicates(["hash"])
-    hist = history.history_features(sc.distinct_txs(txs), points, restrict_to_points=small)
+    hist = history.history_features(sc.distinct_txs(txs), points, restrict_to_points=small, bounded_points=small)
     interact = sc.contract_interact(sample, group=("incident_id",))
     trace_feats = tr.sample_trace_features(sc.distinct_traces(traces), sample, group=("incident_id",), broadcast_sample=small)
     return _assemble(sample, hist, interact, trace_feats, ("incident_id", "victim_name"))

@@ -182,6 +182,8 @@ def incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     txs = sc.distinct_txs(t.chain_txs.select("hash", "block_timestamp"))
     scopes = sc.incident_scopes(t.incidents, sc.latest_timestamp(t.chain_txs))
     scopes = scopes.withColumn("end_day", F.to_date("end_ts"))
+    # One row per incident: broadcast only when the count is within the broadcast bound.
+    small = scopes.count() <= ft.BROADCAST_SCOPE_ROWS
     daily = txs.groupBy(F.to_date("block_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     whole_days = (
         scopes.join(daily, (daily["day"] >= scopes["start_date"]) & (daily["day"] < scopes["end_day"]), "left")
@@ -189,12 +191,12 @@ def incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     last_day = (
         txs.withColumn("day", F.to_date("block_timestamp"))
-        .join(F.broadcast(scopes), F.col("day") == F.col("end_day"))
+        .join(F.broadcast(scopes) if small else scopes, F.col("day") == F.col("end_day"))
         .where((F.col("block_timestamp") <= F.col("end_ts")) & (F.col("day") >= F.col("start_date")))
         .groupBy("incident_id").agg(F.count(F.lit(1)).alias("n_last"))
     )
     labels = t.suspect_list.where(F.col("sus_tx").isNotNull()).select(F.col("sus_tx").alias("transaction_hash")).distinct()
-    hits = ft.incident_candidates(t.chain_txs, t.call_traces, scopes)
+    hits = ft.incident_candidates(t.chain_txs, t.call_traces, scopes, broadcast_scopes=small)
     hit_stats = (
         hits.join(labels.withColumn("_listed", F.lit(1)), "transaction_hash", "left")
         .groupBy("incident_id").agg(
