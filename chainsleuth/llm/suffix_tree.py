@@ -180,7 +180,7 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
             found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
             logs = np.where(found, np.log10((times[at] if len(known) else 0) + 0.1), 0.0)
             of_text = np.repeat(np.arange(len(texts)), np.diff(table.first))
-            base = np.bincount(of_text, logs[table.codes], minlength=len(texts))
+            base = np.bincount(of_text, logs[table.codes], minlength=len(texts)).astype(float)
             whole = np.where(found, times[at] if len(known) else 0, 0) / (total + distinct + 1)
             words_, ends = tree.spelled(texts)
             with np.errstate(divide="ignore"):
@@ -191,7 +191,7 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
             pairs, n = np.unique(of_text[rare] * np.int64(len(hashes) or 1) + table.codes[rare], return_counts=True)
             firsts = np.searchsorted(pairs, np.arange(len(texts) + 1) * np.int64(len(hashes) or 1)).astype(np.int32)
             lists = (pa.ListArray.from_arrays(firsts, pa.array(v)) for v in (hashes[pairs % (len(hashes) or 1)] if len(hashes) else np.zeros(0, np.int64), n.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(table.first).astype(np.int64) + 1), pa.array(n_found), pa.array(base), pa.array(score), *lists], ["doc_id", "n_tokens", "head_known", "head_log", "score", "rare", "rare_n"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(table.first).astype(np.int64) + 1), pa.array(n_found), pa.array(base, pa.float64()), pa.array(score, pa.float64()), *lists], ["doc_id", "n_tokens", "head_known", "head_log", "score", "rare", "rare_n"])
 
     kept = docs.select("doc_id", "text")
     scored = stored(kept.mapInArrow(run, with_id(docs, "n_tokens long, head_known long, head_log double, score double, rare array<long>, rare_n array<long>")).withColumn("row_id", F.monotonically_increasing_id()), "scored")
