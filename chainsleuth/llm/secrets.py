@@ -25,7 +25,7 @@ ENCODINGS = {
 }
 #: Share of non-random strings tolerated among the reported ones of one encoding and length.
 FALSE_SHARE = 0.1
-LEAST_P = 0.01
+LEAST_P = 0.001
 
 
 def _spans(kind: str, found: Column, between: Column) -> Column:
