@@ -79,8 +79,8 @@ def utc_text_timestamp(text: Column) -> Column:
 
     Needs the session time zone UTC (see ``session.ensure_session_defaults``).
     """
-    body = F.regexp_replace(F.trim(text), r"\s*UTC$", "")
-    well_formed = body.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
+    body = F.regexp_replace(F.trim(text), r"\s*UTC\z", "")
+    well_formed = F.trim(text).endswith("UTC") & body.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
     return F.when(well_formed, body.try_cast("timestamp"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsleuth.operators import history, scope as sc, traces as tr
-from chainsleuth.session import shared_dir
+from chainsleuth.session import fresh_path
 
 FEATURE_TABLE_COLUMNS = [
     "transaction_hash", "trace_involved_amt", "from_address", "to_address", "block_timestamp", "gas",
@@ -20,21 +20,15 @@ FEATURE_TABLE_COLUMNS = [
     "distinct_was_called_in_sample", "distinct_sender_call_in_sample",
 ]
 
-# Above this many sample rows (about 200 bytes each, so about 100 MB) the per-incident sample is
-# joined by shuffle instead of broadcast.
-BROADCAST_SAMPLE_ROWS = 500_000
-# Above this many incidents the incident scope table (about 100 bytes a row) is not broadcast.
-BROADCAST_SCOPE_ROWS = 100_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small, many-times-used frame (a sample) once to the shared checkpoint folder.
+    """Write a many-times-used frame (a sample) once to the shared folder and read it back.
 
-    Every later branch of the plan reads the written rows instead of recomputing the top-k, and
-    the rows survive the loss of an executor.
+    Later branches neither recompute it nor lose it with an executor, and joins see its true size.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "sample")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def sample_points(sample: DataFrame) -> DataFrame:
@@ -51,7 +45,7 @@ def _assemble(sample: DataFrame, hist: DataFrame, interact: DataFrame, trace_fea
         sample.where(F.col("to_address").isNotNull())
         .join(h, "transaction_hash")
         .join(interact.drop("to_address"), keys)
-        .join(trace_feats.where(F.col("n_upto") > 0).drop("n_upto"), keys)
+        .join(trace_feats.where(F.col("n_upto") > 0).drop("n_upto"), keys, "left")
         .withColumn("add_feat_hash", F.col("transaction_hash"))
         .withColumn("depth", F.col("depth").cast("int"))
     )
@@ -67,20 +61,19 @@ def victim_feature_table(txs: DataFrame, traces: DataFrame, scope: sc.Scope, lim
     hits = sc.victim_trace_hits(traces, scope)
     sample = materialize(sc.recent_transactions(txs, hits, scope, limit))
     hist_rows = sc.distinct_txs(txs.where(F.col("block_timestamp") <= F.lit(scope.end)))
-    hist = history.history_features(hist_rows, sample_points(sample), restrict_to_points=True, bounded_points=True)
+    hist = history.history_features(hist_rows, sample_points(sample), restrict_to_points=True)
     interact = sc.contract_interact(sample)
     scoped_traces = sc.distinct_traces(traces.where(sc.in_scope(scope)))
     trace_feats = tr.sample_trace_features(scoped_traces, sample)
     return _assemble(sample, hist, interact, trace_feats, ())
 
 
-def incident_candidates(txs: DataFrame, traces: DataFrame, scopes: DataFrame, broadcast_scopes: bool = True) -> DataFrame:
+def incident_candidates(txs: DataFrame, traces: DataFrame, scopes: DataFrame) -> DataFrame:
     """Distinct in-scope transactions with victim hits, for every incident at once.
 
-    Traces are equi-joined to the incident list on the victim address (the list is broadcast
-    when its size check passed), cut to each incident's scope and counted per (incident, hash).
+    Traces are equi-joined to the incident list on the victim address, cut to each incident's scope and counted per (incident, hash).
     """
-    s = F.broadcast(scopes) if broadcast_scopes else scopes
+    s = scopes
     t = traces.select("transaction_hash", "trace_address", "to_address", "block_timestamp")
     hits = (
         t.join(s, t["to_address"] == s["victim"])
@@ -98,13 +91,13 @@ def incident_candidates(txs: DataFrame, traces: DataFrame, scopes: DataFrame, br
     )
 
 
-def incident_samples(txs: DataFrame, traces: DataFrame, scopes: DataFrame, limit: int = sc.SAMPLE_LIMIT, broadcast_scopes: bool = True) -> DataFrame:
+def incident_samples(txs: DataFrame, traces: DataFrame, scopes: DataFrame, limit: int = sc.SAMPLE_LIMIT) -> DataFrame:
     """The newest ``limit`` candidates of every incident, rn = 1 for the newest.
 
     The ranked window with a filter on rn is planned as a per-partition group limit before the
     shuffle, so at most ``limit`` rows per incident and input partition are exchanged.
     """
-    cand = incident_candidates(txs, traces, scopes, broadcast_scopes)
+    cand = incident_candidates(txs, traces, scopes)
     w = Window.partitionBy("incident_id").orderBy(F.col("block_timestamp").desc(), F.col("transaction_hash").asc())
     return cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= limit)
 
@@ -116,12 +109,10 @@ def incident_feature_tables(txs: DataFrame, traces: DataFrame, incidents: DataFr
     once for the union of all samples' addresses.
     """
     latest = sc.latest_timestamp(txs)
-    scopes = sc.incident_scopes(incidents, latest)
-    n_incidents = scopes.count()
-    small = n_incidents * limit <= BROADCAST_SAMPLE_ROWS
-    sample = materialize(incident_samples(txs, traces, scopes, limit, broadcast_scopes=small))
+    scopes = materialize(sc.incident_scopes(incidents, latest))
+    sample = materialize(incident_samples(txs, traces, scopes, limit))
     points = sample_points(sample).dropDuplicates(["hash"])
-    hist = history.history_features(sc.distinct_txs(txs), points, restrict_to_points=small, bounded_points=small)
+    hist = history.history_features(sc.distinct_txs(txs), points, restrict_to_points=True)
     interact = sc.contract_interact(sample, group=("incident_id",))
-    trace_feats = tr.sample_trace_features(sc.distinct_traces(traces), sample, group=("incident_id",), broadcast_sample=small)
+    trace_feats = tr.sample_trace_features(sc.distinct_traces(traces), sample, group=("incident_id",))
     return _assemble(sample, hist, interact, trace_feats, ("incident_id", "victim_name"))

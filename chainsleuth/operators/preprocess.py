@@ -73,7 +73,7 @@ def source_filter(exports: DataFrame, file_sets: list[str], text: str) -> DataFr
 
 def clean_suspect_list(suspects: DataFrame) -> DataFrame:
     """Distinct trimmed, non-blank suspect hashes with how often each was listed."""
-    v = F.trim(F.col("sus_tx"))
+    v = F.regexp_replace("sus_tx", r"^\s+|\s+\z", "")
     return suspects.where(F.col("sus_tx").isNotNull() & (v != "")).groupBy(v.alias("sus_tx")).agg(
         F.count(F.lit(1)).alias("n_listed")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainsleuth.operators import evaluate as ev
 from chainsleuth.operators import preprocess as pp
 from chainsleuth.session import ensure_session_defaults
+from chainsleuth.sources.exports import saved
 from chainsleuth.sources.tables import Tables
 
 DEFAULT_RUN = "rf50"
@@ -37,7 +38,7 @@ def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy and F1 per run and fold."""
-    return ev.fold_metrics(_labelled(spark, data_dir))
+    return saved(ev.fold_metrics(_labelled(spark, data_dir)), "fold-metrics")
 
 
 def fold_metrics_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from chainsleuth.operators import features as ft
 from chainsleuth.operators import history
 from chainsleuth.operators import scope as sc
 from chainsleuth.operators import traces as tr
-from chainsleuth.session import ensure_session_defaults
+from chainsleuth.session import ensure_session_defaults, fresh_path
+from chainsleuth.sources import exports as ex
 from chainsleuth.sources.tables import Tables
 
 
@@ -52,7 +53,7 @@ def _sample_and_history(spark, data_dir, incident_id):
     t, s = _scope(spark, data_dir, incident_id)
     sample = ft.materialize(sc.recent_transactions(t.chain_txs, sc.victim_trace_hits(t.call_traces, s), s))
     hist_rows = sc.distinct_txs(t.chain_txs.where(F.col("block_timestamp") <= F.lit(s.end)))
-    hist = history.history_features(hist_rows, ft.sample_points(sample), restrict_to_points=True, bounded_points=True)
+    hist = history.history_features(hist_rows, ft.sample_points(sample), restrict_to_points=True)
     return t, s, sample, hist.withColumnRenamed("hash", "transaction_hash")
 
 
@@ -137,14 +138,20 @@ def trace_tree_shape(spark: SparkSession, data_dir: str, incident_id: int | None
 def victim_feature_table(spark: SparkSession, data_dir: str, incident_id: int | None = None, limit: int = sc.SAMPLE_LIMIT) -> DataFrame:
     """The 37 point-in-time features of one victim's most recent in-scope transactions."""
     t, s = _scope(spark, data_dir, incident_id)
-    return ft.victim_feature_table(t.chain_txs, t.call_traces, s, limit)
+    return ex.saved(ft.victim_feature_table(t.chain_txs, t.call_traces, s, limit), "victim-features")
 
 
-def incident_feature_tables(spark: SparkSession, data_dir: str, limit: int = sc.SAMPLE_LIMIT) -> DataFrame:
-    """Victim feature tables of every incident, with incident_id and victim_name."""
+def incident_feature_tables(spark: SparkSession, data_dir: str, limit: int = sc.SAMPLE_LIMIT, path: str | None = None, incident_ids: tuple[int, ...] = ()) -> DataFrame:
+    """Victim feature tables of every incident, or of ``incident_ids``, with incident_id and victim_name.
+
+    They are written under ``path``, one file per victim; there, the files of earlier runs stay and
+    those of this run take their victims' place.
+    """
     ensure_session_defaults(spark)
     t = Tables(spark, data_dir)
-    return ft.incident_feature_tables(t.chain_txs, t.call_traces, t.incidents, limit)
+    incidents = t.incidents.where(F.col("incident_id").isin(*incident_ids)) if incident_ids else t.incidents
+    tables = ft.incident_feature_tables(t.chain_txs, t.call_traces, incidents, limit)
+    return ex.saved_run(tables, path or fresh_path(spark, "incident-features"), "victim_name")
 
 
 def running_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,13 +167,17 @@ def all_tx_trace_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.all_transaction_trace_features(t.call_traces, t.chain_txs)
 
 
-def contract_callers_approx(spark: SparkSession, data_dir: str, relative_error: float = 0.01) -> DataFrame:
-    """Exact transaction count and approximate distinct senders (HyperLogLog++) of every contract."""
+def contract_callers_approx(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Exact transaction count and approximate distinct senders of every contract.
+
+    A sketch grows with its senders up to 2^log_size bytes, so that the many contracts with few
+    senders cost a few bytes each; the standard error at 14 is about 0.7 %.
+    """
     ensure_session_defaults(spark)
     txs = sc.distinct_txs(Tables(spark, data_dir).chain_txs.select("hash", "from_address", "to_address"))
     return txs.where(F.col("to_address").isNotNull()).groupBy("to_address").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        F.approx_count_distinct("from_address", relative_error).alias("approx_callers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("from_address", log_size)).alias("approx_callers"),
     )
 
 
@@ -182,8 +193,7 @@ def incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     txs = sc.distinct_txs(t.chain_txs.select("hash", "block_timestamp"))
     scopes = sc.incident_scopes(t.incidents, sc.latest_timestamp(t.chain_txs))
     scopes = scopes.withColumn("end_day", F.to_date("end_ts"))
-    # One row per incident: broadcast only when the count is within the broadcast bound.
-    small = scopes.count() <= ft.BROADCAST_SCOPE_ROWS
+    scopes = ft.materialize(scopes)
     daily = txs.groupBy(F.to_date("block_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     whole_days = (
         scopes.join(daily, (daily["day"] >= scopes["start_date"]) & (daily["day"] < scopes["end_day"]), "left")
@@ -191,12 +201,12 @@ def incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     last_day = (
         txs.withColumn("day", F.to_date("block_timestamp"))
-        .join(F.broadcast(scopes) if small else scopes, F.col("day") == F.col("end_day"))
+        .join(scopes, F.col("day") == F.col("end_day"))
         .where((F.col("block_timestamp") <= F.col("end_ts")) & (F.col("day") >= F.col("start_date")))
         .groupBy("incident_id").agg(F.count(F.lit(1)).alias("n_last"))
     )
     labels = t.suspect_list.where(F.col("sus_tx").isNotNull()).select(F.col("sus_tx").alias("transaction_hash")).distinct()
-    hits = ft.incident_candidates(t.chain_txs, t.call_traces, scopes, broadcast_scopes=small)
+    hits = ft.incident_candidates(t.chain_txs, t.call_traces, scopes)
     hit_stats = (
         hits.join(labels.withColumn("_listed", F.lit(1)), "transaction_hash", "left")
         .groupBy("incident_id").agg(

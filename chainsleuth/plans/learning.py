@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsleuth.functions.columns import Z_LISTED
+from chainsleuth.operators import evaluate as ev
 from chainsleuth.operators import model as md
 from chainsleuth.operators import preprocess as pp
 from chainsleuth.operators import resample as rs
 from chainsleuth.operators.features import materialize
 from chainsleuth.session import ensure_session_defaults
+from chainsleuth.sources.exports import saved
 from chainsleuth.sources.tables import Tables
 
 FOLDS = (1, 2, 3, 4, 5)
@@ -47,12 +51,12 @@ def knn_minority(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def smote_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold rows plus SMOTE rows balancing the classes of each fold."""
-    return rs.smote(_frame(spark, data_dir))
+    return saved(rs.smote(_frame(spark, data_dir)), "smote-folds", "fold")
 
 
 def adasyn_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold rows plus ADASYN rows per fold."""
-    return rs.adasyn(_frame(spark, data_dir))
+    return saved(rs.adasyn(_frame(spark, data_dir)), "adasyn-folds", "fold")
 
 
 def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,34 +77,35 @@ def _oversampled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return frame, materialize(rs.smote_flat(frame))
 
 
-def rf_leave_one_fold_out(spark: SparkSession, data_dir: str, forest: dict | None = None) -> DataFrame:
-    """Per fold: forest trained on the other oversampled folds, scores of the held-out plain fold."""
+def _leave_one_fold_out(spark: SparkSession, data_dir: str, forest: dict | None) -> tuple[DataFrame, DataFrame]:
+    """Scores of every held-out plain fold, and the importances of the forests behind them, both written."""
     frame, over = _oversampled(spark, data_dir)
-    parts = []
+    columns, scored, importances = ["fold", "source_file", "transaction_hash", "is_sus"], [], []
     for f in FOLDS:
-        train = over.where(F.col("fold") != f)
-        test = frame.where(F.col("fold") == f)
+        train, test = over.where(F.col("fold") != f), frame.where(F.col("fold") == f)
         if train.limit(1).count() == 0 or test.limit(1).count() == 0:
             continue
         model, ranges = md.fit_forest(train, forest)
-        parts.append(md.score(model, ranges, test, ["fold", "source_file", "transaction_hash", "is_sus"]).drop("probability"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        scored.append(md.score(model, ranges, test, columns).drop("probability"))
+        importances += md.importances(model, f)
+    weights = spark.createDataFrame(importances, "fold int, feature string, importance double")
+    return saved(reduce(DataFrame.unionByName, scored), "fold-scores", "fold"), saved(weights, "fold-importances")
+
+
+def rf_leave_one_fold_out(spark: SparkSession, data_dir: str, forest: dict | None = None) -> DataFrame:
+    """Per fold: forest trained on the other oversampled folds, scores of the held-out plain fold.
 
+    The importances and the metrics of the folds are written beside the scores.
+    """
+    scores, _ = _leave_one_fold_out(spark, data_dir, forest)
+    labelled = scores.withColumn("run_id", F.lit("leave_one_fold_out"))
+    saved(ev.fold_metrics(ev.outcome_label(labelled, Tables(spark, data_dir).suspect_list)), "fold-metrics")
+    return scores
 
-def fold_importances(spark: SparkSession, data_dir: str, forest: dict | None = None) -> DataFrame:
+
+def rf_fold_importances(spark: SparkSession, data_dir: str, forest: dict | None = None) -> DataFrame:
     """Feature importances of each leave-one-fold-out forest."""
-    _, over = _oversampled(spark, data_dir)
-    rows = []
-    for f in FOLDS:
-        train = over.where(F.col("fold") != f)
-        if train.limit(1).count() == 0:
-            continue
-        model, _ = md.fit_forest(train, forest)
-        rows += md.importances(model, f)
-    return spark.createDataFrame(rows, "fold int, feature string, importance double")
+    return _leave_one_fold_out(spark, data_dir, forest)[1]
 
 
 def rf_holdout_scores(spark: SparkSession, data_dir: str, forest: dict | None = None) -> DataFrame:
@@ -119,10 +124,9 @@ def rf_score_test_sets(spark: SparkSession, data_dir: str, forest: dict | None =
     t = Tables(spark, data_dir)
     _, over = _oversampled(spark, data_dir)
     model, ranges = md.fit_forest(over, forest)
-    exports = t.feature_exports
-    parts = pp.file_parts(F.col("source_file"))
-    kept = exports.where(parts["file_set"].isin("test_attack", "test_normal")).unionByName(pp.anti_join_attacks(exports))
-    pre = pp.preprocess(kept, t.suspect_list)
-    test = rs.sample_frame(pre.withColumn("fold", F.lit(0)))
+    pre = pp.preprocess(t.feature_exports, t.suspect_list)
+    file_set = pp.file_parts(F.col("source_file"))["file_set"]
+    kept = pre.where(file_set.isin("test_attack", "test_normal")).unionByName(pp.anti_join_attacks(pre))
+    test = rs.sample_frame(kept.withColumn("fold", F.lit(0)))
     s = md.score(model, ranges, test, ["source_file", "transaction_hash", "is_sus"])
-    return s.select("source_file", "transaction_hash", "is_sus", "score", "predicted")
+    return saved(s.select("source_file", "transaction_hash", "is_sus", "score", "predicted"), "test-scores", "source_file", one_file=True)

@@ -78,30 +78,28 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imputed, standardised, ratio-augmented and labelled export rows."""
-    t = _tables(spark, data_dir)
-    return pp.preprocess(t.feature_exports, t.suspect_list)
-
+    """Imputed, standardised, ratio-augmented and labelled export rows, written per source file.
 
-def write_preprocessed(pre: DataFrame, path: str) -> None:
-    """One parquet output per source_file."""
-    ex.write_per_value(pre, path, "source_file")
+    The columns with missing values are written beside them.
+    """
+    t = _tables(spark, data_dir)
+    ex.saved(pp.null_profile(t.feature_exports), "null-profile")
+    return ex.saved(pp.preprocess(t.feature_exports, t.suspect_list), "preprocessed", "source_file", one_file=True)
 
 
 def fold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preprocessed train rows merged into the five folds by victim."""
-    t = _tables(spark, data_dir)
-    return pp.fold_rows(pp.preprocess(t.feature_exports, t.suspect_list), t.incidents)
-
+    """Preprocessed train rows merged into the five folds by victim, one table per fold.
 
-def write_folds(folds: DataFrame, path: str) -> None:
-    """One table per fold."""
-    ex.write_per_value(folds, path, "fold")
+    The columns with missing values are written beside them.
+    """
+    t = _tables(spark, data_dir)
+    ex.saved(pp.null_profile(t.feature_exports), "null-profile")
+    return ex.saved(pp.fold_rows(pp.preprocess(t.feature_exports, t.suspect_list), t.incidents), "folds", "fold")
 
 
 def anti_join_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """After-attack rows that are not attack transactions of the same victim and batch."""
-    return pp.anti_join_attacks(_tables(spark, data_dir).feature_exports)
+    return ex.saved(pp.anti_join_attacks(_tables(spark, data_dir).feature_exports), "after-attack", "source_file", one_file=True)
 
 
 def scored_feature_lookup(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("trace_amt", "depth", "sender_tx_count")) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from chainsleuth.functions.columns import NEW_RATIO_NAMES, Z_LISTED
+from chainsleuth.session import fresh_path
 from chainsleuth.sources.tables import EXPORT_FEATURE_FIELDS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -41,6 +43,29 @@ def write_per_value(df: DataFrame, path: str, column: str, fmt: str = "parquet",
     w.format(fmt).save(path)
 
 
+def saved(df: DataFrame, label: str, by: str | None = None, one_file: bool = False) -> DataFrame:
+    """Write ``df`` to a new folder under the shared one, partitioned by the column ``by`` if given, and
+    read it back. With ``one_file``, each value is written by one task; else by all tasks that have it."""
+    path = fresh_path(df.sparkSession, label)
+    writer = (df.repartition(by) if by and one_file else df).write
+    (writer.partitionBy(by) if by else writer).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def saved_run(df: DataFrame, path: str, by: str) -> DataFrame:
+    """Write ``df`` as a further run under ``path``, one file per value of ``by``, and read for each
+    value the rows of the last run that wrote it. Earlier runs are kept as they are."""
+    spark = df.sparkSession
+    try:
+        last = spark.read.parquet(path).agg(F.max("run")).first()[0]
+    except AnalysisException:
+        last = 0
+    df.repartition(by).write.partitionBy(by).parquet(f"{path}/run={last + 1}")
+    rows = spark.read.schema(T.StructType([*df.schema.fields, T.StructField("run", T.IntegerType())])).parquet(path)
+    newest = rows.groupBy(F.col(by).alias("_value")).agg(F.max("run").alias("_run"))
+    return rows.join(newest, (F.col(by) == F.col("_value")) & (F.col("run") == F.col("_run"))).select(*(c for c in df.columns if c != "run"))
+
+
 def read_preprocessed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read flat preprocessed CSVs written by ``write_per_value(..., 'source_file', 'csv')``."""
     schema = T.StructType(PREPROCESSED_CSV.fields + [T.StructField("source_file", T.StringType())])

@@ -10,7 +10,7 @@ import pytest
 from chainsleuth.operators import evaluate as ev
 from chainsleuth.plans import evaluation as jobs
 from chainsleuth.plans import evaluation_sql as q
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 CASES = [
     ("outcome_label", q.OUTCOME_LABEL_SQL),

@@ -6,7 +6,7 @@ import pytest
 
 from chainsleuth.plans import extraction as ex
 from chainsleuth.plans import extraction_sql as q
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 CASES = [
     ("scope_filter", q.SCOPE_FILTER_SQL),

@@ -17,7 +17,7 @@ from chainsleuth.plans import streaming as sp
 from chainsleuth.sources import ingest as ing
 from chainsleuth.sources.tables import CALL_TRACES, CHAIN_TXS, Tables
 from chainsleuth.streaming import jobs
-from tests.conftest import assert_same_rows, data_root, duck
+from comparing import assert_same_rows, data_root, duck
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from chainsleuth.functions.columns import RATIO_NAMES, Z_LISTED
 from chainsleuth.operators import preprocess as pp
 from chainsleuth.plans import preprocessing as jobs
 from chainsleuth.plans import preprocessing_sql as q
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 CASES = [
     ("load_feature_exports", q.LOAD_FEATURE_EXPORTS_SQL),

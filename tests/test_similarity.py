@@ -14,7 +14,7 @@ import pytest
 from chainsleuth.operators import similarity as sim
 from chainsleuth.plans import similarity as sp
 from chainsleuth.plans import similarity_sql as simq
-from tests.conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 
 def _lines(text: str) -> list[str]:
