@@ -25,7 +25,8 @@ ENCODINGS = {
 }
 #: Share of non-random strings tolerated among the reported ones of one encoding and length.
 FALSE_SHARE = 0.1
-LEAST_P = 0.001
+#: Strings less likely than this to be random are never reported; about 3 % of random ones are missed by it.
+LEAST_P = 0.01
 
 
 def _spans(kind: str, found: Column, between: Column) -> Column:
