@@ -55,12 +55,15 @@ def chunked(docs: DataFrame, divisor: int = DIVISOR) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame, divisor: int = DIVISOR) -> DataFrame:
-    """(row_key, line, lines) of every chunk that occurs before, by id and then line, byte for byte."""
+    """(row_key, line, lines) of every chunk that occurs before, by id and then line, byte for byte.
+
+    Both sides of each join grow with the corpus, so none is sent to all tasks, however small it is.
+    """
     chunks, place = chunked(docs, divisor), F.struct("doc_id", "row_key", "line")
     known = stored(chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("hash", "first"), "repeated-hashes")
-    shared = stored(chunks.join(known, "hash").withColumn("is_first", place.eqNullSafe(F.col("first"))), "shared-chunks")
+    shared = stored(chunks.join(known.hint("merge"), "hash").withColumn("is_first", place.eqNullSafe(F.col("first"))), "shared-chunks")
     firsts = stored(shared.where("is_first").select("hash", F.col("chunk").alias("kept")).dropDuplicates(["hash"]), "first-chunks")
-    return shared.where("NOT is_first").join(firsts, "hash").where("chunk = kept").select("row_key", "line", "lines")
+    return shared.where("NOT is_first").join(firsts.hint("merge"), "hash").where("chunk = kept").select("row_key", "line", "lines")
 
 
 def without_repeated_chunks(docs: DataFrame, divisor: int = DIVISOR) -> DataFrame:
@@ -71,7 +74,7 @@ def without_repeated_chunks(docs: DataFrame, divisor: int = DIVISOR) -> DataFram
     """
     cuts = stored(repeated_chunks(docs, divisor), "cuts").distinct().groupBy("row_key").agg(F.collect_list(F.struct("line", "lines")).alias("cuts"))
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    joined = keyed.join(cuts, "row_key", "left").select("doc_id", "text", "cuts")
+    joined = keyed.join(cuts.hint("merge"), "row_key", "left").select("doc_id", "text", "cuts")
 
     def run(batches):
         for rows, texts in text_blocks(batches):
