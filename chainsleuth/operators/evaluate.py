@@ -1,9 +1,8 @@
 """Evaluation of model outputs: outcomes, fold metrics, ROC, importances, error analysis tables.
 
 Curves and ranks are computed from per-score counts (one row per distinct score), so no step
-compares rows pairwise: AUC is the rank form (ties count one half) from running sums of
-negatives below each score, and the ROC points are running sums of positives and negatives
-from the top score down.
+compares rows pairwise: ROC points are running sums of positives and negatives from the top score
+down, and AUC is the rank form (ties count one half) from the negatives below each score.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from chainsleuth.operators.preprocess import label_set
 
 # Features compared in error analysis: plain standardised columns, their z-scores and the ratios.
 ANALYSIS_FEATURES = [*Z_LISTED, *[f"z_{c}" for c in Z_LISTED], *RATIO_NAMES]
+# Ranges that the distinct scores of a run are cut into for running sums.
+SCORE_RANGES = 256
 
 
 def outcome_label(scored: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -82,33 +83,45 @@ def _score_counts(labelled: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
+def _cumulated(counts: DataFrame, group: list[str], ranges: int = SCORE_RANGES) -> DataFrame:
+    """``counts`` (from ``_score_counts``) with ``tp`` and ``fp``, the positives and negatives at or
+    above each score, and ``p`` and ``n``, those of the whole group.
+
+    Scores are cut into ranges of about as many distinct scores each. Sums run inside a range and
+    start from the totals of the ranges above it, so that no task sorts a whole group.
+    """
+    edges = counts.groupBy(*group).agg(F.percentile_approx("score", [i / ranges for i in range(1, ranges)]).alias("_edges"))
+    ranged = counts.join(edges, group).withColumn("_range", F.size(F.filter("_edges", lambda e: e <= F.col("score")))).drop("_edges")
+    above = Window.partitionBy(*group).orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    totals = ranged.groupBy(*group, "_range").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg")).select(
+        *group, "_range",
+        *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in ("_pos", "_neg")],
+        F.sum("_pos").over(whole).alias("p"), F.sum("_neg").over(whole).alias("n"),
+    )
+    inside = Window.partitionBy(*group, "_range").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.withColumn("_tp", F.sum("pos").over(inside)).withColumn("_fp", F.sum("neg").over(inside)).join(totals, [*group, "_range"]).select(
+        *group, "score", "pos", "neg", (F.col("_tp") + F.col("_pos_above")).alias("tp"), (F.col("_fp") + F.col("_neg_above")).alias("fp"), "p", "n",
+    )
+
+
 def roc_curve(labelled: DataFrame) -> DataFrame:
     """One ROC point per (run_id, distinct score): counts at or above the score, and their rates."""
-    c = _score_counts(labelled, ["run_id"])
-    down = Window.partitionBy("run_id").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = Window.partitionBy("run_id")
-    r = c.select(
-        "run_id", F.col("score").alias("threshold"),
-        F.sum("pos").over(down).alias("tp"), F.sum("neg").over(down).alias("fp"),
-        F.sum("pos").over(totals).alias("_p"), F.sum("neg").over(totals).alias("_n"),
-    )
-    return r.select(
-        "run_id", "threshold", "tp", "fp",
-        F.when(F.col("_p") > 0, F.col("tp") / F.col("_p")).alias("tpr"),
-        F.when(F.col("_n") > 0, F.col("fp") / F.col("_n")).alias("fpr"),
+    c = _cumulated(_score_counts(labelled, ["run_id"]), ["run_id"])
+    return c.select(
+        "run_id", F.col("score").alias("threshold"), "tp", "fp",
+        F.when(F.col("p") > 0, F.col("tp") / F.col("p")).alias("tpr"),
+        F.when(F.col("n") > 0, F.col("fp") / F.col("n")).alias("fpr"),
     )
 
 
 def roc_auc(labelled: DataFrame, group: tuple[str, ...] = ("run_id", "fold")) -> DataFrame:
     """Rank-form AUC per group: share of (positive, negative) pairs ordered right, ties one half."""
     g = list(group)
-    c = _score_counts(labelled, g)
-    below = Window.partitionBy(*g).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    s = c.groupBy(*g).agg(
+    s = _cumulated(_score_counts(labelled, g), g).groupBy(*g).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("_neg_below") + 0.5 * F.col("neg"))).alias("_wins"),
+        F.sum(F.col("pos") * (F.col("n") - F.col("fp") + 0.5 * F.col("neg"))).alias("_wins"),
     )
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_wins") / (F.col("positives") * F.col("negatives")))
     return s.select(*g, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"), auc.alias("auc"))

@@ -95,6 +95,17 @@ def test_density_brute_force(spark, sf001, analysis):
     assert np.allclose(got.x.to_numpy(), g)
 
 
+def test_roc_over_many_scores_and_ties(spark):
+    rng = np.random.default_rng(4)
+    score = np.concatenate([rng.random(3000) ** 8, np.repeat([0.0, 0.25, 1.0], 200)])
+    actual = (rng.random(len(score)) < 0.2 + 0.5 * score).astype(int)
+    rows = spark.createDataFrame([("r", 1, float(s), int(a)) for s, a in zip(score, actual)], "run_id string, fold int, score double, actual int")
+    points = {r["threshold"]: (r["tp"], r["fp"]) for r in ev.roc_curve(rows).collect()}
+    assert points == {s: (int(actual[score >= s].sum()), int((1 - actual)[score >= s].sum())) for s in set(score.tolist())}
+    high, low = score[actual == 1][:, None], score[actual == 0][None, :]
+    assert ev.roc_auc(rows).first()["auc"] == pytest.approx(((high > low) + 0.5 * (high == low)).mean())
+
+
 def test_auc_ties_and_missing_class(spark):
     rows = spark.createDataFrame(
         [("r", 1, 0.5, 1), ("r", 1, 0.5, 0), ("r", 1, 0.9, 1), ("r", 1, 0.1, 0), ("r", 2, 0.3, 0)],
