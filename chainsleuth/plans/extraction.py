@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainsleuth.operators import contracts
 from chainsleuth.operators import features as ft
 from chainsleuth.operators import history
 from chainsleuth.operators import scope as sc
@@ -167,6 +168,13 @@ def all_tx_trace_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.all_transaction_trace_features(t.call_traces, t.chain_txs)
 
 
+def fresh_contract_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How new the called contract of every transaction is, who deployed it, and whether the call failed."""
+    ensure_session_defaults(spark)
+    t = Tables(spark, data_dir)
+    return contracts.fresh_contract_features(t.chain_txs, t.contract_creations, t.call_traces)
+
+
 def contract_callers_approx(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
     """Exact transaction count and approximate distinct senders of every contract.
 

@@ -250,6 +250,22 @@ FROM j LEFT JOIN ai USING (transaction_hash)
 GROUP BY j.transaction_hash
 """
 
+FRESH_CONTRACT_FEATURES_SQL = """
+WITH tx AS (SELECT DISTINCT * FROM chain_txs WHERE to_address IS NOT NULL),
+made AS (SELECT DISTINCT * FROM contract_creations),
+root AS (SELECT DISTINCT transaction_hash, status FROM call_traces WHERE trace_address IS NULL),
+deployed AS (
+  SELECT tx.hash, count(DISTINCT made.contract_address) AS n
+  FROM tx JOIN made ON made.deployer_address = tx.from_address AND made.block_timestamp <= tx.block_timestamp
+  GROUP BY tx.hash
+)
+SELECT tx.hash, c.block_timestamp AS contract_created, tx.block_number - c.block_number AS contract_age_blocks,
+       coalesce(c.deployer_address = tx.from_address, false) AS deployed_by_sender,
+       coalesce(d.n, 0) AS sender_deployed, root.status = 0 AS tx_failed
+FROM tx LEFT JOIN made c ON c.contract_address = tx.to_address AND c.block_timestamp <= tx.block_timestamp
+LEFT JOIN deployed d ON d.hash = tx.hash LEFT JOIN root ON root.transaction_hash = tx.hash
+"""
+
 INCIDENT_SUMMARY_SQL = f"""
 WITH tx AS (SELECT DISTINCT * FROM chain_txs),
 tr AS (SELECT DISTINCT * FROM call_traces),

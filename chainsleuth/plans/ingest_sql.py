@@ -28,6 +28,8 @@ UPSERT_CHAIN_TXS_SQL = "SELECT DISTINCT * FROM chain_txs"
 
 STREAM_INGEST_CALL_TRACES_SQL = "SELECT DISTINCT * FROM call_traces"
 
+STREAM_INGEST_CHAIN_TXS_SQL = INGEST_CHAIN_TXS_SQL
+
 STREAM_VICTIM_TRACE_HITS_SQL = """
 WITH tr AS (SELECT DISTINCT transaction_hash, trace_address, to_address, block_timestamp FROM call_traces),
 sc AS (

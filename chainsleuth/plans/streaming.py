@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainsleuth.operators import scope as sc
 from chainsleuth.session import ensure_session_defaults, fresh_path
-from chainsleuth.sources.tables import CALL_TRACES, Tables, table_path
+from chainsleuth.sources.tables import CALL_TRACES, CHAIN_TXS, Tables, table_path
 from chainsleuth.streaming import jobs
 
 
@@ -22,6 +22,14 @@ def stream_ingest_call_traces(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.schema(CALL_TRACES).parquet(f"{out}/table")
 
 
+def stream_ingest_chain_txs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid transactions streamed in file order, each hash kept once; invalid rows are quarantined."""
+    ensure_session_defaults(spark)
+    out = out_dir or fresh_path(spark, "stream-chain-txs")
+    jobs.valid_txs_stream(spark, table_path(data_dir, "chain_txs"), out)
+    return spark.read.schema(f"{CHAIN_TXS.toDDL()}, block_date date").parquet(f"{out}/table")
+
+
 def stream_victim_trace_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per incident and transaction, the in-scope traces calling the victim, counted as they stream in."""
     ensure_session_defaults(spark)

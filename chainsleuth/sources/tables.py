@@ -37,6 +37,13 @@ CALL_TRACES = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+CONTRACT_CREATIONS = T.StructType([
+    T.StructField("contract_address", T.StringType()),
+    T.StructField("deployer_address", T.StringType()),
+    T.StructField("block_timestamp", T.TimestampType()),
+    T.StructField("block_number", T.LongType()),
+])
+
 INCIDENTS = T.StructType([
     T.StructField("incident_id", T.LongType()),
     T.StructField("victim_name", T.StringType()),
@@ -121,6 +128,7 @@ OPCODE_LISTINGS = T.StructType([
 SCHEMAS = {
     "chain_txs": CHAIN_TXS,
     "call_traces": CALL_TRACES,
+    "contract_creations": CONTRACT_CREATIONS,
     "incidents": INCIDENTS,
     "suspect_list": SUSPECT_LIST,
     "feature_exports": FEATURE_EXPORTS,

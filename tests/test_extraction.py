@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from chainsleuth.plans import extraction as ex
 from chainsleuth.plans import extraction_sql as q
-from comparing import assert_same_rows, duck
+from comparing import assert_same_rows, data_root, duck
 
 CASES = [
     ("scope_filter", q.SCOPE_FILTER_SQL),
@@ -27,6 +29,7 @@ CASES = [
     ("victim_feature_table", q.VICTIM_FEATURE_TABLE_SQL),
     ("running_history", q.RUNNING_HISTORY_SQL),
     ("all_tx_trace_features", q.ALL_TX_TRACE_FEATURES_SQL),
+    ("fresh_contract_features", q.FRESH_CONTRACT_FEATURES_SQL),
     ("incident_summary", q.INCIDENT_SUMMARY_SQL),
 ]
 
@@ -37,6 +40,11 @@ def test_matches_sql(spark, sf001, name, sql):
     assert_same_rows(df, duck(sf001, sql))
 
 
+def test_fresh_contracts_on_odd_rows(spark):
+    odd = os.path.join(data_root(), "odd")
+    assert_same_rows(ex.fresh_contract_features(spark, odd), duck(odd, q.FRESH_CONTRACT_FEATURES_SQL))
+
+
 def test_incident_tables_equal_single_victim_tables(spark, sf001):
     """The all-incident form gives, per incident, exactly the single-victim feature table."""
     from chainsleuth.sources.tables import Tables

@@ -140,6 +140,32 @@ def test_stream_ingest_restart_no_loss_no_repeat(spark, odd):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_stream_ingest_txs_restart_and_quarantine(spark, odd):
+    # Made up for the test: the feed in shuffled order over two runs, with rows repeated between the
+    # files and some hashes and amounts spoiled.
+    base = _tmp()
+    src = os.path.join(base, "in")
+    os.makedirs(src)
+    feed = pd.read_parquet(os.path.join(odd, "chain_txs.parquet")).sample(frac=1.0, random_state=3).reset_index(drop=True)
+    feed.loc[feed["hash"].isin(feed["hash"][:5]), "nonce"] = -1
+    feed.loc[feed["hash"].isin(feed["hash"][5:9]), "from_address"] = "0xshort"
+    half = len(feed) // 2
+    for i, part in enumerate((feed[: half + 50], feed[half - 50 :])):
+        part.to_parquet(os.path.join(src, f"part-{i}.parquet"), index=False)
+        jobs.valid_txs_stream(spark, src, f"{base}/out", max_files=1)
+    whole = os.path.join(base, "whole")
+    os.makedirs(whole)
+    feed.to_parquet(os.path.join(whole, "chain_txs.parquet"), index=False)
+    assert_same_rows(spark.read.parquet(f"{base}/out/table"), duck(whole, q.STREAM_INGEST_CHAIN_TXS_SQL))
+    invalid = spark.read.parquet(f"{base}/out/quarantine")
+    wanted = ing.validate_chain_txs(Tables(spark, whole).chain_txs).where("reason IS NOT NULL").distinct()
+    assert invalid.count() == wanted.count() >= 2 and wanted.exceptAll(invalid).count() == 0
+
+
+def test_stream_ingest_txs_matches_sql(spark, sf001):
+    assert_same_rows(sp.stream_ingest_chain_txs(spark, sf001, _tmp()), duck(sf001, q.STREAM_INGEST_CHAIN_TXS_SQL))
+
+
 def test_stream_victim_hits_matches_sql(spark, sf001):
     assert_same_rows(sp.stream_victim_trace_hits(spark, sf001, _tmp()), duck(sf001, q.STREAM_VICTIM_TRACE_HITS_SQL))
 
