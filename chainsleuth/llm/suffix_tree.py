@@ -1,9 +1,10 @@
-"""Score texts with a probabilistic suffix tree, and with plain word frequencies.
+"""Score texts with probabilistic suffix trees, and with plain word frequencies.
 
-A word is either one of the frequent words or spelled out by the tree, whose symbols are 32 classes of
-bytes; its probability is the sum of both. A context of up to 4 symbols is kept when it is frequent
-enough and its next-symbol distribution diverges from that of its longest kept suffix; a text is
-scored from the longest kept suffix at each place. Kept contexts are bounded by ``LEAST_SHARE``.
+The main tree predicts each word from up to two words before it. A context is kept when its next-word
+distribution diverges from that of the contexts inside it; a word is scored from the longest kept
+suffix of what precedes it, smoothed by the shorter ones. Below them all stands the frequency of the
+word or, for words that are not frequent, a second tree that spells them; its symbols are 32 classes of
+bytes. What is sent to tasks is bounded by shares of the corpus, what is counted is not.
 """
 
 from __future__ import annotations
@@ -17,52 +18,60 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsleuth.llm.blocks import SPACED, text_blocks, with_id, word_table
+from chainsleuth.llm.blocks import SPACED, WordTable, text_blocks, with_id, word_table
 from chainsleuth.llm.graph import stored
 
+#: Words with this share of all tokens are sent to every task: at most 1 / HEAD_SHARE of them.
+HEAD_SHARE = 5e-7
+#: Runs of two or three words must make up this share of all places to be sent: at most 1 / RUN_SHARE of either length.
+RUN_SHARE = 2e-7
+#: Taken off each count of a next word, for words not seen in a context.
+DISCOUNT = 0.75
+#: Standard deviations of chance that a context's divergence must exceed (0.1 %).
+LEAST_DEVIATION = 3.09
+
+#: Frequent words are numbered from 1 in so many bits; 0 is the end of a text, the last number any other word.
+ID_BITS = 21
+OTHER_WORD = (1 << ID_BITS) - 1
+
+#: For spelling: letters of context, the share of all places a context must have (which bounds the
+#: contexts), the likelihood ratio it must reach (chi-squared, 31 degrees, 0.1 %), and the weight of
+#: the shorter context's distribution, in counts.
 DEPTH = 4
-#: A context must make up this share of all places, so that at most 1 / LEAST_SHARE are kept per length.
 LEAST_SHARE = 1e-5
-#: Likelihood ratio (twice the count times the divergence) that a context must reach: chi-squared, 31 degrees, 0.1 %.
 LEAST_RATIO = 61.1
-#: Weight of the parent's distribution in a context's own, in counts.
 PARENT_WEIGHT = 4.0
-#: Words with this share of all tokens are sent to every task: at most 1 / HEAD_SHARE of them.
-HEAD_SHARE = 5e-7
 
-SPACE, END, DIGIT, OTHER, TRAIL, LEAD = range(26, 32)
+SPACE, START, DIGIT, OTHER, TRAIL, LEAD = range(26, 32)
 WORD, GRAM, BYTE, TEXT = range(4)
 
 
 def _classes() -> np.ndarray:
-    """a-z, space, end of text (byte 0), digits, other ASCII, and the two kinds of bytes beyond it."""
+    """a-z, space, start of word (byte 0), digits, other ASCII, and the two kinds of bytes beyond it."""
     classes = np.full(256, OTHER, np.uint32)
     classes[ord("a") : ord("z") + 1] = np.arange(26)
     classes[0x30:0x3A], classes[0x80:0xC0], classes[0xC0:] = DIGIT, TRAIL, LEAD
-    classes[0x20], classes[0] = SPACE, END
+    classes[0x20], classes[0] = SPACE, START
     return classes
 
 
 CLASSES = _classes()
-#: As for words, with the byte that marks the end replaced inside texts.
-TABLE = b"\x01" + SPACED[1:]
 
 
-def symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(bytes, contexts, places, lengths) of the texts' words, each followed by a space, and an end.
+def symbols(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes, contexts, lengths) of the words' bytes, each word followed by a space.
 
-    ``places`` are the positions that count, text by text; ``contexts`` holds the DEPTH classes before
-    each position, 5 bits each, the last in the lowest bits. Before a text stand only end marks.
+    ``contexts`` holds the DEPTH classes before each byte, 5 bits each, the last in the lowest bits;
+    before a word stand start marks.
     """
-    ended = [b"\0" * DEPTH + b"".join(w + b" " for w in t.translate(TABLE).split()) + b"\0" for t in texts]
-    lengths = np.fromiter(map(len, ended), np.int64, len(ended))
-    flat = np.frombuffer(b"".join(ended), np.uint8)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    flat = np.frombuffer(b"".join(b"\0" * DEPTH + w + b" " for w in words), np.uint8)
     coded, contexts = CLASSES[flat], np.zeros(len(flat), np.uint32)
     for back in range(1, DEPTH + 1):
         contexts[back:] |= coded[:-back] << (5 * (back - 1))
     counted = np.ones(len(flat), bool)
-    counted[((np.cumsum(lengths) - lengths)[:, None] + np.arange(DEPTH)).ravel()] = False
-    return flat, contexts, np.flatnonzero(counted), lengths - DEPTH
+    counted[((np.cumsum(lengths + DEPTH) - lengths - DEPTH)[:, None] + np.arange(DEPTH)).ravel()] = False
+    return flat[counted], contexts[counted], lengths
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
@@ -70,18 +79,24 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words.to_pylist()], np.uint64).view(np.int64)
 
 
+def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sum of ``times`` of each."""
+    own, at = np.unique(keys, return_inverse=True)
+    return own, np.bincount(at, times, minlength=len(own))
+
+
 def corpus_counts(texts: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each word, each run of DEPTH + 1 classes and each byte occurs in the
-    column ``text``, and the number of texts."""
+    """(kind, key, n): how often each word, each run of DEPTH + 1 classes inside words and each byte
+    occurs in the column ``text``, and the number of texts."""
 
     def run(batches):
         for _, block in text_blocks(batches):
             table = word_table(block, SPACED)
-            flat, contexts, places, _ = symbols(block)
-            grams, times = np.unique(contexts[places] << 5 | CLASSES[flat[places]], return_counts=True)
-            of_bytes = np.bincount(flat[places], minlength=256)
-            seen = np.flatnonzero(of_bytes)
-            for kind, keys, n in ((WORD, word_hashes(table.words), np.bincount(table.codes, minlength=len(table.words))), (GRAM, grams, times), (BYTE, seen, of_bytes[seen]), (TEXT, [0], [len(block)])):
+            times = np.bincount(table.codes, minlength=len(table.words))
+            flat, contexts, lengths = symbols(table.words.to_pylist())
+            of_places = np.repeat(times, lengths)
+            counted = ((WORD, word_hashes(table.words), times), (GRAM, *summed(contexts << 5 | CLASSES[flat], of_places)), (BYTE, *summed(flat, of_places)), (TEXT, [0], [len(block)]))
+            for kind, keys, n in counted:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(np.asarray(keys, np.int64)), pa.array(np.asarray(n, np.int64))], ["kind", "key", "n"])
 
     counts = texts.select("text").mapInArrow(run, "kind int, key long, n long")
@@ -89,7 +104,7 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
 
 
 def kept_contexts(counts: DataFrame) -> pa.Table:
-    """(depth, context, next, n) of the contexts that pass both tests."""
+    """(depth, context, next, n) of the spelling contexts that pass both tests."""
     grams = counts.where(F.col("kind") == GRAM)
     level, kept = grams.select(F.expr("key >> 5").alias("context"), F.expr("key & 31").alias("next"), "n"), None
     levels = {DEPTH: level}
@@ -111,7 +126,7 @@ def kept_contexts(counts: DataFrame) -> pa.Table:
 
 
 @dataclass
-class SuffixTree:
+class SpellingTree:
     """``state``: the longest kept suffix of each full context; ``log_next``: log10 of its next-class
     probabilities; ``log_byte``: log10 of each byte's share in its class."""
 
@@ -120,7 +135,7 @@ class SuffixTree:
     log_byte: np.ndarray
 
     @classmethod
-    def fitted(cls, kept: pa.Table, of_bytes: np.ndarray) -> SuffixTree:
+    def fitted(cls, kept: pa.Table, of_bytes: np.ndarray) -> SpellingTree:
         depths, contexts, nexts, n = (np.asarray(kept.column(c)).astype(np.int64) for c in range(4))
         state = np.zeros(32**DEPTH, np.int32)
         root = np.bincount(nexts[depths == 0], n[depths == 0], minlength=32) + 0.1
@@ -138,15 +153,99 @@ class SuffixTree:
         shares = of_bytes + 0.5
         return cls(state, np.log10(np.concatenate(rows)).astype(np.float32), np.log10(shares / np.bincount(CLASSES, shares, minlength=32)[CLASSES]))
 
-    def spelled(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each word's bytes, its space included, in order; and of each text's end."""
-        flat, contexts, places, _ = symbols(texts)
-        contexts, flat = contexts[places], flat[places]
-        each = self.log_next[self.state[contexts], CLASSES[flat]] + self.log_byte[flat]
-        begins = np.flatnonzero(np.isin(contexts & 31, (SPACE, END)))
-        sums = np.add.reduceat(each, begins)
-        ends = flat[begins] == 0
-        return sums[~ends], sums[ends]
+    def spelled(self, words: list[bytes]) -> np.ndarray:
+        """log10 probability of each word's bytes, its space included."""
+        if not words:
+            return np.zeros(0)
+        flat, contexts, lengths = symbols(words)
+        return np.add.reduceat(self.log_next[self.state[contexts], CLASSES[flat]] + self.log_byte[flat], np.cumsum(lengths) - lengths)
+
+
+def numbered(table: WordTable, hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Numbers of a block's words, by their places in ``known``, with an end after each text."""
+    return np.insert(places_in(known, hashes, OTHER_WORD - 1)[table.codes] + 1, table.first[1:], 0)
+
+
+def places_in(known: np.ndarray, keys: np.ndarray, absent: int = -1) -> np.ndarray:
+    """Place of each key in the sorted array ``known``; ``absent`` where it isn't there."""
+    if not len(known):
+        return np.full(len(keys), absent, np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, at, absent)
+
+
+def runs(numbers: np.ndarray) -> list[np.ndarray]:
+    """For each place, the keys of the runs of two and of three words that end there; -1 where a
+    word before it has no number, or the run would reach over the start of a text.
+
+    A key holds the words' numbers, the last in the lowest bits; the first of three is raised by one,
+    which tells the two kinds of keys apart.
+    """
+    one = np.concatenate([[0], numbers[:-1]])
+    two = np.concatenate([[0], one[:-1]])
+    pairs = np.where(one != OTHER_WORD, one << ID_BITS | numbers, -1)
+    return [pairs, np.where((pairs >= 0) & (one != 0) & (two != OTHER_WORD), (two + 1) << 2 * ID_BITS | pairs, -1)]
+
+
+def frequent_runs(texts: DataFrame, known: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, in order, and counts of the runs of words that occur at least ``least`` times."""
+    sent = texts.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches):
+        for _, block in text_blocks(batches):
+            table = word_table(block, SPACED)
+            for keys in runs(numbered(table, word_hashes(table.words), sent.value)):
+                own, n = np.unique(keys[(keys >= 0) & (keys & OTHER_WORD != OTHER_WORD)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(n.astype(np.int64))], ["key", "n"])
+
+    counts = texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= least).toArrow().sort_by("key")
+    return np.asarray(found["key"]), np.asarray(found["n"])
+
+
+@dataclass
+class WordTree:
+    """Kept ``contexts`` with the log10 share that each leaves to its suffix, and the ``runs`` of a
+    kept context and a next word, with the share of that word."""
+
+    contexts: np.ndarray
+    log_left: np.ndarray
+    runs: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def fitted(cls, keys: np.ndarray, n: np.ndarray, word_n: np.ndarray) -> WordTree:
+        """From the frequent runs, and the counts of the numbered words (the first is that of ends)."""
+        if not len(keys):
+            return cls(keys, np.zeros(0), keys, np.zeros(0))
+        triple, context = keys >> 2 * ID_BITS > 0, keys >> ID_BITS
+        # Runs within a frequent run are as frequent, so that their counts are known.
+        total = np.where(triple, n[places_in(keys, context - (1 << ID_BITS))], word_n[np.where(triple, 0, context)])
+        inner = places_in(keys, keys & ((1 << 2 * ID_BITS) - 1))
+        inner_total = np.where(triple, word_n[context & OTHER_WORD], word_n.sum())
+        expected = np.where(triple, n[inner], word_n[keys & OTHER_WORD]) / inner_total
+        begins = np.flatnonzero(np.diff(context, prepend=-1))
+        sums = lambda x: np.add.reduceat(x, begins)
+        followers, size = sums(np.ones(len(keys))), total[begins].astype(float)
+        rest = np.maximum(size - sums(n), 0.0)
+        of_rest = rest * np.log(np.maximum(rest, 1e-9) / size / np.maximum(1 - sums(expected), 1e-9))
+        ratio = 2 * (sums(n * np.log(n / total / expected)) + of_rest)
+        spread = 2 / (9 * followers)
+        kept = ratio > followers * (1 - spread + LEAST_DEVIATION * np.sqrt(spread)) ** 3  # quantile of chi-squared
+        of_kept = np.repeat(kept, followers.astype(np.int64))
+        left = (rest + DISCOUNT * followers) / size
+        return cls(context[begins][kept], np.log10(left[kept]).astype(np.float32), keys[of_kept], ((n - DISCOUNT) / total)[of_kept].astype(np.float32))
+
+    def refined(self, numbers: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        """log10 probabilities of a block's words after their contexts, from those without (``logs``)."""
+        for keys in runs(numbers):
+            own, at = np.unique(keys, return_inverse=True)
+            context, run = places_in(self.contexts, own >> ID_BITS), places_in(self.runs, own)
+            left = np.where(context >= 0, np.append(self.log_left, 0.0)[context], 0.0)
+            logs = logs + left[at]
+            seen = run[at] >= 0
+            logs[seen] = np.log10(10 ** logs[seen] + self.share[run[at][seen]])
+        return logs
 
 
 def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
@@ -154,7 +253,7 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
 
     Both models are counted over all texts of ``learn``. Tokens are the words and one end per text.
     ``base_score`` is the text's log10 probability by smoothed word frequencies, ``score`` that by the
-    suffix tree and the frequent words. A null text counts as empty: an end alone. With nothing to learn from, every token
+    suffix trees. A null text counts as empty: an end alone. With nothing to learn from, every token
     and class is equally likely.
     """
     spark, counts = docs.sparkSession, corpus_counts(learn)
@@ -164,28 +263,31 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
     total = (total or 0) + n_texts
     scale = np.log10(total + 0.1 * (distinct + (n_texts > 0) + 1))
     head = words.where(F.col("n") >= max(1.0, HEAD_SHARE * total)).toArrow().sort_by("key")
-    #: What the frequent words leave to spelled ones; each distinct word counts once for words never seen.
-    escape = 1 - (pc.sum(head["n"]).as_py() or 0) / (total + distinct + 1)
+    known, times = np.asarray(head["key"]), np.asarray(head["n"])
+    #: Each distinct word counts once for words never seen; these and the rare ones are spelled.
+    mass = total + distinct + 2
+    log_escape = np.log10((mass - n_texts - 1 - times.sum()) / mass)
+    log_words = np.log10(np.concatenate([[n_texts + 1], times]) / mass)
     of_bytes = np.zeros(256)
     for key, n in counts.where(F.col("kind") == BYTE).select("key", "n").collect():
         of_bytes[key] = n
-    sent = spark.sparkContext.broadcast((np.asarray(head["key"]), np.asarray(head["n"]), SuffixTree.fitted(kept_contexts(counts), of_bytes)))
+    tree = WordTree.fitted(*frequent_runs(learn, known, max(1.0, RUN_SHARE * total)), np.concatenate([[n_texts], times]))
+    sent = spark.sparkContext.broadcast((known, times, log_words, tree, SpellingTree.fitted(kept_contexts(counts), of_bytes)))
 
     def run(batches):
-        known, times, tree = sent.value
+        known, times, log_words, tree, spelling = sent.value
         for rows, texts in text_blocks(batches):
             table = word_table(texts, SPACED)
             hashes = word_hashes(table.words)
-            at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            logs = np.where(found, np.log10((times[at] if len(known) else 0) + 0.1), 0.0)
+            at = places_in(known, hashes)
+            found = at >= 0
+            logs = np.where(found, np.log10(np.append(times, 0)[at] + 0.1), 0.0)
             of_text = np.repeat(np.arange(len(texts)), np.diff(table.first))
             base = np.bincount(of_text, logs[table.codes], minlength=len(texts)).astype(float)
-            whole = np.where(found, times[at] if len(known) else 0, 0) / (total + distinct + 1)
-            words_, ends = tree.spelled(texts)
-            with np.errstate(divide="ignore"):
-                joined = np.logaddexp(np.log(whole[table.codes]), np.log(escape) + words_ * np.log(10)) / np.log(10)
-            score = np.bincount(of_text, joined, minlength=len(texts)) + ends
+            alone = log_words[at + 1]
+            alone[~found] = log_escape + spelling.spelled(table.words.filter(pa.array(~found)).to_pylist())
+            each = tree.refined(numbered(table, hashes, known), np.insert(alone[table.codes], table.first[1:], log_words[0]))
+            score = np.add.reduceat(each, table.first[:-1] + np.arange(len(texts)))
             n_found = np.bincount(of_text, found[table.codes], minlength=len(texts)).astype(np.int64)
             rare = ~found[table.codes]
             pairs, n = np.unique(of_text[rare] * np.int64(len(hashes) or 1) + table.codes[rare], return_counts=True)

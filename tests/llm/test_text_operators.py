@@ -2,6 +2,7 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -27,8 +28,6 @@ def test_fingerprints(documents, odd_texts):
 
 
 def test_golay_keys_meet_within_two_bits():
-    import numpy as np
-
     table, rng = simhash._corrections(), np.random.default_rng(1)
     a = rng.integers(0, 1 << 23, 3000)
     b = a ^ (1 << rng.integers(0, 23, 3000)) ^ (1 << rng.integers(0, 23, 3000))
@@ -135,6 +134,24 @@ def test_word_frequencies_and_suffix_tree(documents, odd_texts):
 
 def test_next_classes_sum_to_one(documents):
     counts = suffix_tree.corpus_counts(documents(["abab abab cdcd", "abba"] * 50))
-    tree = suffix_tree.SuffixTree.fitted(suffix_tree.kept_contexts(counts), __import__("numpy").ones(256))
+    tree = suffix_tree.SpellingTree.fitted(suffix_tree.kept_contexts(counts), np.ones(256))
     assert (10.0**tree.log_next.astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-4)
     assert len(tree.log_next) > 1
+
+
+def test_words_are_scored_from_the_longest_kept_context(documents):
+    learn = ["red fox runs", "red fox sleeps", "blue fox runs", "blue owl runs"] * 50 + ["red owl", "owl"] * 20
+    score = {r.doc_id: r.score for r in suffix_tree.score_texts(documents(["red fox runs", "fox red runs", "blue owl runs", "red owl runs", "owl", ""]), documents(learn)).collect()}
+    assert score[0] > score[1] + 2 and score[2] > score[3]
+    assert score[4] == pytest.approx(log10(20 / 240), abs=0.05)
+
+
+def test_next_words_sum_to_one():
+    numbers = np.array([1, 2, 3, 0, 1, 2, 1, 0, 2, 3, 1, 0, 3, 3, 0] * 30)
+    word_n = np.bincount(numbers)
+    keys, n = np.unique(np.concatenate([k[k >= 0] for k in suffix_tree.runs(numbers)]), return_counts=True)
+    tree, alone = suffix_tree.WordTree.fitted(keys, n, word_n), np.log10(word_n / word_n.sum())
+    assert len(tree.contexts) > 3
+    for before in ([1, 2], [2, 3], [0, 1], [3, 1]):
+        logs = [tree.refined(np.array([*before, w]), alone[[*before, w]])[2] for w in range(4)]
+        assert (10 ** np.array(logs)).sum() == pytest.approx(1, abs=1e-5)
