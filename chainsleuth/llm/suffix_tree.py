@@ -30,6 +30,9 @@ DISCOUNT = 0.75
 #: Standard deviations of chance that a context's divergence must exceed (0.1 %).
 LEAST_DEVIATION = 3.09
 
+#: Bytes of text whose places are looked at together; each takes some ten numbers a word.
+RUN_BLOCK_BYTES = 2 << 20
+
 #: Frequent words are numbered from 1 in so many bits; 0 is the end of a text, the last number any other word.
 ID_BITS = 21
 OTHER_WORD = (1 << ID_BITS) - 1
@@ -187,20 +190,36 @@ def runs(numbers: np.ndarray) -> list[np.ndarray]:
     return [pairs, np.where((pairs >= 0) & (one != 0) & (two != OTHER_WORD), (two + 1) << 2 * ID_BITS | pairs, -1)]
 
 
+def inner_runs(triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the first two and of the last two words of runs of three."""
+    return (triples >> ID_BITS) - (1 << ID_BITS), triples & ((1 << 2 * ID_BITS) - 1)
+
+
 def frequent_runs(texts: DataFrame, known: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, in order, and counts of the runs of words that occur at least ``least`` times."""
-    sent = texts.sparkSession.sparkContext.broadcast(known)
+    """Keys, in order, and counts of the runs of words that occur at least ``least`` times.
 
-    def run(batches):
-        for _, block in text_blocks(batches):
-            table = word_table(block, SPACED)
-            for keys in runs(numbered(table, word_hashes(table.words), sent.value)):
-                own, n = np.unique(keys[(keys >= 0) & (keys & OTHER_WORD != OTHER_WORD)], return_counts=True)
+    Runs of two are counted first: only where both of its pairs are frequent can a run of three be.
+    """
+    spark, keys, n = texts.sparkSession, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for longer in (0, 1):
+        sent = spark.sparkContext.broadcast((known, keys))
+
+        def run(batches, longer=longer, sent=sent):
+            known, pairs = sent.value
+            for _, block in text_blocks(batches, RUN_BLOCK_BYTES):
+                table = word_table(block, SPACED)
+                own = runs(numbered(table, word_hashes(table.words), known))[longer]
+                own, n = np.unique(own[(own >= 0) & (own & OTHER_WORD != OTHER_WORD)], return_counts=True)
+                if longer:
+                    first, last = inner_runs(own)
+                    frequent = (places_in(pairs, first) >= 0) & (places_in(pairs, last) >= 0)
+                    own, n = own[frequent], n[frequent]
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(n.astype(np.int64))], ["key", "n"])
 
-    counts = texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= least).toArrow().sort_by("key")
-    return np.asarray(found["key"]), np.asarray(found["n"])
+        counts = texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        found = counts.where(F.col("n") >= least).toArrow().sort_by("key")
+        keys, n = np.concatenate([keys, found["key"]]), np.concatenate([n, found["n"]])
+    return keys, n
 
 
 @dataclass
@@ -220,10 +239,10 @@ class WordTree:
             return cls(keys, np.zeros(0), keys, np.zeros(0))
         triple, context = keys >> 2 * ID_BITS > 0, keys >> ID_BITS
         # Runs within a frequent run are as frequent, so that their counts are known.
-        total = np.where(triple, n[places_in(keys, context - (1 << ID_BITS))], word_n[np.where(triple, 0, context)])
-        inner = places_in(keys, keys & ((1 << 2 * ID_BITS) - 1))
+        first, last = (places_in(keys, k) for k in inner_runs(keys))
+        total = np.where(triple, n[first], word_n[np.where(triple, 0, context)])
         inner_total = np.where(triple, word_n[context & OTHER_WORD], word_n.sum())
-        expected = np.where(triple, n[inner], word_n[keys & OTHER_WORD]) / inner_total
+        expected = np.where(triple, n[last], word_n[keys & OTHER_WORD]) / inner_total
         begins = np.flatnonzero(np.diff(context, prepend=-1))
         sums = lambda x: np.add.reduceat(x, begins)
         followers, size = sums(np.ones(len(keys))), total[begins].astype(float)
@@ -276,7 +295,7 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
 
     def run(batches):
         known, times, log_words, tree, spelling = sent.value
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, RUN_BLOCK_BYTES):
             table = word_table(texts, SPACED)
             hashes = word_hashes(table.words)
             at = places_in(known, hashes)
