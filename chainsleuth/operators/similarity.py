@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from chainsleuth.operators.components import linked_groups
 from chainsleuth.session import shared_dir
 
 SHINGLE_LINES = 5
@@ -169,6 +170,19 @@ def similar_pairs(listings: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
     return _expand(class_pairs, members, rep_sets.select("rep", "size"), ["shared", "jaccard"])
 
 
+def families(listings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """(listing_id, family_id): the smallest listing reachable over any number of similar pairs.
+
+    Links run between classes of equal shingle sets, so copies cost no pairs. A listing without a
+    similar one is a family of its own.
+    """
+    members, rep_sets = _classes(listing_shingles(listings))
+    links = _verify(_candidate_class_pairs(rep_sets, threshold), rep_sets, threshold)
+    grouped = linked_groups(links.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))).withColumnRenamed("node", "rep")
+    placed = members.join(grouped, "rep", "left").select("listing_id", F.coalesce("group", "rep").alias("family"))
+    return listings.select("listing_id").join(placed, "listing_id", "left").select("listing_id", F.coalesce("family", "listing_id").alias("family_id"))
+
+
 def banding(threshold: float, max_bands: int = 64, miss: float = 1e-3) -> tuple[int, int]:
     """(bands, rows per band) so a pair at threshold + 0.1 is missed with probability <= ``miss``.
 

@@ -21,6 +21,12 @@ def load_feature_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return pp.load_feature_exports(_tables(spark, data_dir).feature_exports)
 
 
+def ingest_feature_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Feature rows of a folder of CSV files, whose columns and their order may differ, typed as by ``load_feature_exports``."""
+    ensure_session_defaults(spark)
+    return pp.load_feature_exports(ex.read_feature_csv_folder(spark, path))
+
+
 def source_name_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch, file set and victim name of every exported file."""
     return pp.source_names(_tables(spark, data_dir).feature_exports)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainsleuth.operators import similarity as sim
+from chainsleuth.operators.features import materialize
 from chainsleuth.session import ensure_session_defaults
 from chainsleuth.sources.tables import Tables
 
@@ -33,3 +35,17 @@ def opcode_sequence_ratio(spark: SparkSession, data_dir: str, threshold: float =
     """Line-sequence match ratio of every exactly-similar listing pair."""
     listings = _listings(spark, data_dir)
     return sim.sequence_ratio(listings, sim.similar_pairs(listings, threshold))
+
+
+def opcode_families(spark: SparkSession, data_dir: str, threshold: float = sim.DEFAULT_THRESHOLD) -> DataFrame:
+    """The family of near-copied code of each listing, its size, and how many attacked victims it includes."""
+    ensure_session_defaults(spark)
+    t = Tables(spark, data_dir)
+    found = sim.families(t.opcode_listings.select("listing_id", "opcodes"), threshold)
+    placed = materialize(t.opcode_listings.select("listing_id", "contract_address").join(found, "listing_id"))
+    sizes = placed.groupBy("family_id").agg(F.count("*").alias("family_size"))
+    attacked = t.incidents.where(F.col("kind") == "attack").select("incident_id", F.lower("victim_address").alias("victim"))
+    victims = placed.join(attacked, F.lower("contract_address") == F.col("victim")).groupBy("family_id").agg(F.countDistinct("incident_id").alias("victims"))
+    return placed.join(sizes, "family_id").join(victims, "family_id", "left").select(
+        "listing_id", "contract_address", "family_id", "family_size", F.coalesce("victims", F.lit(0)).cast("bigint").alias("attacked_victims")
+    )

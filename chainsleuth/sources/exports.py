@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,8 @@ from chainsleuth.session import fresh_path
 from chainsleuth.sources.tables import EXPORT_FEATURE_FIELDS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Stands for quoted empty text while a CSV is read, which would else turn into null (a private-use character).
+EMPTY = "\uE000"
 
 # Flat preprocessed CSV columns: 37 raw (value as double, block_timestamp as a timestamp), z_*, new ratios, is_sus.
 _RAW_PREPROCESSED_TYPES = {
@@ -78,9 +82,19 @@ def read_preprocessed_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_feature_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read every CSV below ``path`` with a declared schema; source_file is the file's path below it."""
-    df = spark.read.schema(schema).option("header", True).option("recursiveFileLookup", True).csv(path)
-    base = path.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + base.replace(".", r"\."), "")
-    return df.select(rel.alias("source_file"), *schema.fieldNames())
+def read_feature_csv_folder(spark: SparkSession, path: str, most_columns: int = 64) -> DataFrame:
+    """Raw feature rows of every CSV below ``path``; source_file is the file's path below it.
+
+    Columns are found by the names in each file's first row, in any order; one that a file lacks is
+    null, others than the feature columns are left out. Files have at most ``most_columns`` columns.
+    A file is read by one task, since quoted text may hold line ends.
+    """
+    cells = [f"c{i}" for i in range(most_columns)]
+    read = spark.read.schema(", ".join(f"{c} string" for c in cells)).option("recursiveFileLookup", True)
+    read = read.options(header=False, multiLine=True, escape='"', emptyValue=EMPTY, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    below = re.sub(r"^[a-zA-Z0-9+.-]+:(//[^/]*)?", "", path).rstrip("/") + "/"
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rows = read.csv(path).select(F.substring_index(file, below, -1).alias("source_file"), F.array(*(F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in cells)).alias("cells"), F.monotonically_increasing_id().alias("place"))
+    names = rows.groupBy("source_file").agg(F.min_by("cells", "place").alias("names"))
+    named = rows.join(names, "source_file").where("NOT cells <=> names")
+    return named.select("source_file", *(F.get("cells", (F.array_position("names", n) - 1).cast("int")).cast(t).alias(n) for n, t in EXPORT_FEATURE_FIELDS))

@@ -92,3 +92,14 @@ def test_labels_with_odd_list(spark):
     assert got == sorted([("f", "0xaa", 1), ("f", "0xbb", 0), ("f", "0xaa", 1), ("g", None, 0)], key=str)
     clean = {tuple(r) for r in pp.clean_suspect_list(sus).collect()}
     assert clean == {("0xaa", 2), ("0xbb", 1)}
+
+
+def test_feature_files_are_read_by_column_name(spark, tmp_path):
+    # Made-up files: other orders of columns, a missing and an unknown one, and text that needs quotes.
+    (tmp_path / "b 1" / "train").mkdir(parents=True)
+    (tmp_path / "b 1" / "train" / "realtime_x+y.csv").write_text('depth,transaction_hash,from_address,other\n3," a, ""b""\r\n\u00e9 ","",z\n,h2,,z\n,h2,,z\n')
+    (tmp_path / "b 1" / "train" / "z.csv").write_text("transaction_hash,value,block_timestamp,depth\nh3,12345678901234567890123,2023-04-01 12:00:00.000001 UTC,4\n")
+    rows = jobs.ingest_feature_csv_folder(spark, str(tmp_path)).orderBy("transaction_hash").collect()
+    assert [(r.source_file, r.victim_name, r.transaction_hash, r.from_address, r.depth) for r in rows] == [
+        ("b 1/train/realtime_x+y.csv", "x+y", ' a, "b"\r\n\u00e9 ', "", 3), *[("b 1/train/realtime_x+y.csv", "x+y", "h2", None, None)] * 2, ("b 1/train/z.csv", "z", "h3", None, 4)]
+    assert int(rows[3].value) == 12345678901234567890123 and rows[3].block_timestamp.microsecond == 1 and rows[3].gas is None

@@ -134,3 +134,27 @@ def test_sequence_ratio_matches_stdlib(spark, sf001, built):
     full = sp.opcode_sequence_ratio(spark, sf001).toPandas()
     assert len(full) == len(sp.opcode_similar_pairs(spark, sf001).toPandas())
     assert ((full.ratio > 0) & (full.ratio <= 1)).all()
+
+
+def test_families_follow_chains_of_links(spark, sf001, built):
+    def components(ids, pairs):
+        family = {i: i for i in ids}
+        for _ in ids:
+            for a, b in pairs:
+                family[a] = family[b] = min(family[a], family[b])
+        return family
+
+    df, pdf = built
+    # Made-up listings: each shares most lines with the next, the first and the last share few.
+    chain = [(20 + i, "\n".join(f"OP{j}" for j in range(8 * i, 8 * i + 100))) for i in range(12)]
+    listings = df.union(spark.createDataFrame(chain, df.schema))
+    texts = pd.concat([pdf, pd.DataFrame(chain, columns=pdf.columns)])
+    want = components(texts.listing_id.tolist(), _brute_pairs(_sets(texts), 0.8))
+    assert want[31] == 20
+    assert {r.listing_id: r.family_id for r in sim.families(listings).collect()} == want
+
+    table = sp.opcode_families(spark, sf001).toPandas()
+    files = pd.read_parquet(os.path.join(sf001, "opcode_listings.parquet"))
+    want = components(files.listing_id.tolist(), _brute_pairs(_sets(files), 0.8))
+    assert dict(zip(table.listing_id, table.family_id)) == want
+    assert (table.family_size == table.family_id.map(table.family_id.value_counts())).all()
