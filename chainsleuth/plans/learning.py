@@ -77,18 +77,17 @@ def _oversampled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return frame, materialize(rs.smote_flat(frame))
 
 
-def _leave_one_fold_out(spark: SparkSession, data_dir: str, forest: dict | None) -> tuple[DataFrame, DataFrame]:
+def _leave_one_fold_out(frame: DataFrame, over: DataFrame, forest: dict | None, features: list[str] = md.FEATURES) -> tuple[DataFrame, DataFrame]:
     """Scores of every held-out plain fold, and the importances of the forests behind them, both written."""
-    frame, over = _oversampled(spark, data_dir)
     columns, scored, importances = ["fold", "source_file", "transaction_hash", "is_sus"], [], []
     for f in FOLDS:
         train, test = over.where(F.col("fold") != f), frame.where(F.col("fold") == f)
         if train.limit(1).count() == 0 or test.limit(1).count() == 0:
             continue
-        model, ranges = md.fit_forest(train, forest)
-        scored.append(md.score(model, ranges, test, columns).drop("probability"))
-        importances += md.importances(model, f)
-    weights = spark.createDataFrame(importances, "fold int, feature string, importance double")
+        model, ranges = md.fit_forest(train, forest, features)
+        scored.append(md.score(model, ranges, test, columns, features).drop("probability"))
+        importances += md.importances(model, f, features)
+    weights = frame.sparkSession.createDataFrame(importances, "fold int, feature string, importance double")
     return saved(reduce(DataFrame.unionByName, scored), "fold-scores", "fold"), saved(weights, "fold-importances")
 
 
@@ -97,7 +96,7 @@ def rf_leave_one_fold_out(spark: SparkSession, data_dir: str, forest: dict | Non
 
     The importances and the metrics of the folds are written beside the scores.
     """
-    scores, _ = _leave_one_fold_out(spark, data_dir, forest)
+    scores, _ = _leave_one_fold_out(*_oversampled(spark, data_dir), forest)
     labelled = scores.withColumn("run_id", F.lit("leave_one_fold_out"))
     saved(ev.fold_metrics(ev.outcome_label(labelled, Tables(spark, data_dir).suspect_list)), "fold-metrics")
     return scores
@@ -105,7 +104,23 @@ def rf_leave_one_fold_out(spark: SparkSession, data_dir: str, forest: dict | Non
 
 def rf_fold_importances(spark: SparkSession, data_dir: str, forest: dict | None = None) -> DataFrame:
     """Feature importances of each leave-one-fold-out forest."""
-    return _leave_one_fold_out(spark, data_dir, forest)[1]
+    return _leave_one_fold_out(*_oversampled(spark, data_dir), forest)[1]
+
+
+def rf_feature_list_comparison(spark: SparkSession, data_dir: str, lists: dict[str, list[str]] | None = None, forest: dict | None = None) -> DataFrame:
+    """How well leave-one-fold-out forests find attacks with each named list of features.
+
+    A list may hold plain columns, their z_ columns and ratios. Scores and importances are written for
+    each list, the table of results once.
+    """
+    lists = lists or {"full": md.FEATURES, "short": md.SHORT_LIST}
+    frame, over = map(md.with_ratios, _oversampled(spark, data_dir))
+    runs = [_leave_one_fold_out(frame, over, forest, features)[0].withColumn("run_id", F.lit(name)) for name, features in lists.items()]
+    labelled = reduce(DataFrame.unionByName, runs).withColumnRenamed("is_sus", "actual")
+    sizes = F.create_map(*(F.lit(x) for name, features in lists.items() for x in (name, len(features))))
+    metrics = ev.fold_metrics(labelled).join(ev.roc_auc(labelled).select("run_id", "fold", "auc"), ["run_id", "fold"])
+    rest = [c for c in metrics.columns if c not in ("run_id", "fold")]
+    return saved(metrics.select(F.col("run_id").alias("feature_list"), "fold", sizes[F.col("run_id")].alias("n_features"), *rest), "feature-list-metrics")
 
 
 def rf_holdout_scores(spark: SparkSession, data_dir: str, forest: dict | None = None) -> DataFrame:

@@ -152,3 +152,10 @@ def test_leave_one_fold_out_quality(spark, sf001):
     for r in auc.itertuples():
         if r.positives and r.negatives:
             assert r.auc >= 0.8
+
+
+def test_feature_lists_are_compared(spark, sf001):
+    found = jobs.rf_feature_list_comparison(spark, sf001, forest=dict(jobs.md.FOREST, numTrees=20)).toPandas()
+    assert found.groupby("feature_list").n_features.first().to_dict() == {"full": 56, "short": 27}
+    assert not found.duplicated(["feature_list", "fold"]).any() and found.fold.nunique() == 5
+    assert (found.auc.dropna() >= 0.8).all() and (found.tp + found.fn == found.actual_attacks).all()
