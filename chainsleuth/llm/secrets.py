@@ -13,8 +13,12 @@ from chainsleuth.llm.graph import stored
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind and pattern of the known formats. Of assignments, the value must have 12 characters.
 KINDS = {"assign": ASSIGNED, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
-#: Strings that may be encoded random bytes, and the alphabets they may be written in, smallest first.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+SYMBOL = "[A-Za-z0-9+/_-]"
+#: Strings that may be encoded random bytes: 20 or more characters with their padding. An equals sign before a
+#: further symbol is no padding: it parts a name from its value.
+PADDED = "|".join(rf"{SYMBOL}{{{4 - n}}}={{{n},}}+(?!{SYMBOL})" for n in range(1, 5))
+CANDIDATE = rf"{SYMBOL}{{16}}(?:{SYMBOL}{{4,}}+(?:=++(?!{SYMBOL}))?|{PADDED})"
+#: The alphabets they may be written in, smallest first.
 ENCODINGS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
