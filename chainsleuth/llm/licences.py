@@ -1,14 +1,12 @@
-"""Find licence texts in files through a positional index of the rarest licence words.
+"""Find licence texts in files by the rarest word of each phrase.
 
-A file is looked up by the few licence words in it that are rarest in the whole corpus. Where the
-places of several of them agree with a template, its words are compared in line, and a label is given
-when the template's mandatory phrases stand in their places.
+Every place of a phrase's rarest word is looked up, and the whole phrase compared there. Around a
+template's mandatory phrase the rest of its wording is compared in line; a label is given when enough of
+it stands there. Each template is thus decided alone, whatever else a file holds.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,30 +33,20 @@ TEMPLATES = [
     ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
-#: Rarest licence words looked up per file.
-LOOKED_UP = 12
+#: Share of a template's words that must stand in their places.
 LEAST_MATCH = 0.6
 
 
-class TemplateIndex:
-    """Postings (template, place) of every template word, and the mandatory phrases' places."""
-
-    def __init__(self):
-        self.words = [words.encode().split() for _, words, _ in TEMPLATES]
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for t, words in enumerate(self.words):
-            for place, word in enumerate(words):
-                self.postings[word].append((t, place))
-        self.phrases = [phrase.encode().split() for _, _, phrase in TEMPLATES]
-        self.at = [next(i for i in range(len(w)) if w[i : i + len(p)] == p) for w, p in zip(self.words, self.phrases)]
-        self.vocabulary = pa.array(sorted({*self.postings, *(w for p in PHRASES for w in p.encode().split())}), pa.binary())
+def _vocabulary() -> pa.Array:
+    """All words of the templates and phrases."""
+    return pa.array(sorted({w for text in (*PHRASES, *(words for _, words, _ in TEMPLATES)) for w in text.encode().split()}), pa.binary())
 
 
 def word_rarity(docs: DataFrame) -> dict[bytes, float]:
     """Inverse document frequency of each licence word over the whole corpus (as many numbers as the templates have words)."""
 
     def run(batches):
-        vocabulary = TemplateIndex().vocabulary
+        vocabulary = _vocabulary()
         for _, texts in text_blocks(batches):
             table = word_table(texts, ALPHANUMERIC)
             own = codes_of(table.words, vocabulary)[table.codes] if len(table.words) else np.zeros(0, np.int64)
@@ -73,22 +61,25 @@ def word_rarity(docs: DataFrame) -> dict[bytes, float]:
     return {bytes(w): float(np.log((total + 1) / (n + 1))) for w, n in counted.items()}
 
 
-def _labelled(words: list[bytes], places: np.ndarray, index: TemplateIndex, rarity: dict[bytes, float]) -> dict[str, float]:
-    """Labels of one file with the matched share of their wording; ``places``: where its licence words stand."""
-    where = defaultdict(list)
-    for place in places.tolist():
-        where[words[place]].append(place)
-    rarest = sorted(where, key=lambda w: (-rarity.get(w, 0.0), w))[:LOOKED_UP]
-    votes = Counter((t, place - at) for w in rarest for t, at in index.postings[w] for place in where[w])
-    found: dict[str, float] = {}
-    for (t, start), n in votes.items():
-        wording, phrase, begin = index.words[t], index.phrases[t], start + index.at[t]
-        if n < 2 or begin < 0 or words[begin : begin + len(phrase)] != phrase:
-            continue
-        same = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(wording)) / len(wording)
-        if same >= LEAST_MATCH:
-            found[TEMPLATES[t][0]] = max(found.get(TEMPLATES[t][0], 0.0), same)
-    return found
+def _places(own: np.ndarray, first: np.ndarray, phrase: np.ndarray, rarest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a phrase begins in a block's words, and in which texts; ``rarest``: place of its rarest word."""
+    at = np.flatnonzero(own == phrase[rarest])
+    texts, at = np.searchsorted(first, at, side="right") - 1, at - rarest
+    stands = (at >= first[texts]) & (at + len(phrase) <= first[texts + 1])
+    at, texts = at[stands], texts[stands]
+    for i, word in enumerate(phrase):
+        stands = own[at + i] == word
+        at, texts = at[stands], texts[stands]
+    return at, texts
+
+
+def _matched(own: np.ndarray, first: np.ndarray, wording: np.ndarray, starts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Share of a wording's words that stand in line from each start, inside its text."""
+    same = np.zeros(len(starts))
+    for i, word in enumerate(wording):
+        inside = (starts + i >= first[texts]) & (starts + i < first[texts + 1])
+        same[inside] += own[starts[inside] + i] == word
+    return same / len(wording)
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -101,28 +92,30 @@ def find_licences(docs: DataFrame) -> DataFrame:
     rarity, kept = word_rarity(docs), docs.select("doc_id", "text")
 
     def run(batches):
-        index = TemplateIndex()
-        phrases = [(codes_of(pa.array(p.encode().split(), pa.binary()), index.vocabulary), label) for p, label in PHRASES.items()]
-        keys = codes_of(pa.array(sorted({min(p, key=lambda w: (-rarity.get(w, 0.0), w)) for p in index.phrases}), pa.binary()), index.vocabulary)
+        vocabulary = _vocabulary()
+
+        def coded(phrase):
+            words = phrase.encode().split()
+            return codes_of(pa.array(words, pa.binary()), vocabulary), max(range(len(words)), key=lambda i: rarity.get(words[i], 0.0))
+
+        phrases = [(label, *coded(p)) for p, label in PHRASES.items()]
+        templates = [(label, coded(words)[0], len(words[: words.index(phrase)].split()), *coded(phrase)) for label, words, phrase in TEMPLATES]
         for rows, texts in text_blocks(batches):
             table = word_table(texts, ALPHANUMERIC)
-            own = codes_of(table.words, index.vocabulary)[table.codes] if len(table.words) else np.zeros(0, np.int64)
-            of_text = lambda at, t=table: np.searchsorted(t.first, at, side="right") - 1
-            bases, labels, scores = [[] for _ in texts], [[] for _ in texts], np.zeros(len(texts))
-            for codes, label in phrases:
-                n = len(codes)
-                hits = np.flatnonzero(np.logical_and.reduce([own[i : len(own) - n + 1 + i] == c for i, c in enumerate(codes)])) if len(own) >= n else np.zeros(0, np.int64)
-                docs_ = of_text(hits)
-                inside = hits + n <= table.first[docs_ + 1]
-                for place, doc in zip(hits[inside].tolist(), docs_[inside].tolist()):
+            own = codes_of(table.words, vocabulary)[table.codes] if len(table.words) else np.zeros(0, np.int64)
+            bases, labels, best = [[] for _ in texts], [set() for _ in texts], np.zeros(len(texts))
+            for label, phrase, rarest in phrases:
+                for place, doc in zip(*map(np.ndarray.tolist, _places(own, table.first, phrase, rarest))):
                     bases[doc].append({"label": label, "start": place - int(table.first[doc])})
-                    scores[doc] = 1.0
-            for doc in np.unique(of_text(np.flatnonzero(np.isin(own, keys)))).tolist():
-                low, high = table.first[doc], table.first[doc + 1]
-                words = table.words.take(pa.array(table.codes[low:high])).to_pylist()
-                found = _labelled(words, np.flatnonzero(own[low:high] >= 0), index, rarity)
-                if found:
-                    labels[doc], scores[doc] = sorted(found), max(found.values())
+            for label, wording, before, phrase, rarest in templates:
+                places, docs_ = _places(own, table.first, phrase, rarest)
+                share = _matched(own, table.first, wording, places - before, docs_)
+                enough = share >= LEAST_MATCH
+                np.maximum.at(best, docs_[enough], share[enough])
+                for doc in np.unique(docs_[enough]).tolist():
+                    labels[doc].add(label)
+            scores = np.where(best > 0, best, [float(bool(b)) for b in bases])
+            labels = [sorted(found) for found in labels]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(np.diff(table.first).astype(np.int64)), pa.array(bases, pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))), pa.array(labels, pa.list_(pa.string())), pa.array(scores)],
                 ["doc_id", "n_words", "phrases", "labels", "score"],

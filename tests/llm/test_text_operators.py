@@ -99,6 +99,14 @@ def test_licences(documents, odd_texts):
     assert licences.find_licences(documents([])).count() == 0
 
 
+def test_each_licence_of_a_notice_file_is_found(documents):
+    wording = {phrase: text for _, text, phrase in licences.TEMPLATES}
+    notice = "\n".join(["Released under the MIT License", *(wording[p] for p in ("with or without fee", "source and binary forms", "waived all copyright"))])
+    found = {r.doc_id: r for r in licences.find_licences(documents([notice, *["released under the license"] * 20])).collect()}
+    assert found[0].labels == ["bsd", "cc0", "isc", "mit"] and found[0].score == 1
+    assert not any(found[i].labels for i in range(1, 21))
+
+
 def test_repeated_passages_are_removed_once(documents, odd_texts):
     passage = "\n".join(f"shared line {i} of a passage" for i in range(40))
     texts = [*odd_texts, f"own start\n{passage}\nown end", f"another\nbeginning\n{passage}", "unique\nlines\nonly"]
