@@ -17,6 +17,10 @@ from chainsleuth.llm.graph import stored
 
 #: One in so many pairs of lines ends a chunk.
 DIVISOR = 2
+#: Adjacent repeated chunks go when together they have so many words, or so many bytes, as scripts without
+#: spaces need; less is no passage but lines that many texts share, such as closing brackets.
+LEAST_WORDS = 10
+LEAST_BYTES = 100
 
 
 def line_chunks(lines: list[bytes], divisor: int = DIVISOR) -> list[tuple[int, int]]:
@@ -66,10 +70,15 @@ def repeated_chunks(docs: DataFrame, divisor: int = DIVISOR) -> DataFrame:
     return shared.where("NOT is_first").join(firsts.hint("merge"), "hash").where("chunk = kept").select("row_key", "line", "lines")
 
 
+def is_passage(lines: list[bytes]) -> bool:
+    text = b"\n".join(lines)
+    return len(text) >= LEAST_BYTES or len(text.split()) >= LEAST_WORDS
+
+
 def without_repeated_chunks(docs: DataFrame, divisor: int = DIVISOR) -> DataFrame:
     """(doc_id, text, n_lines, n_removed) of every row, repeated chunks taken out of the text.
 
-    The first occurrence stays. A null text stays null and has no lines. Rows equal in id and text
+    The first occurrence stays, and so do repeated lines too short for a passage. A null text stays null and has no lines. Rows equal in id and text
     count as one document.
     """
     cuts = stored(repeated_chunks(docs, divisor), "cuts").distinct().groupBy("row_key").agg(F.collect_list(F.struct("line", "lines")).alias("cuts"))
@@ -84,6 +93,9 @@ def without_repeated_chunks(docs: DataFrame, divisor: int = DIVISOR) -> DataFram
                 stay = np.ones(len(lines), bool)
                 for c in cut or ():
                     stay[c["line"] : c["line"] + c["lines"]] = False
+                edges = np.flatnonzero(np.diff(stay, prepend=True, append=True)).tolist()
+                for start, end in zip(edges[0::2], edges[1::2]):
+                    stay[start:end] = not is_passage(lines[start:end])
                 kept.append(None if null else (text if stay.all() else b"\n".join(lines[i] for i in np.flatnonzero(stay))))
                 n_lines.append(len(lines))
                 n_removed.append(int((~stay).sum()))

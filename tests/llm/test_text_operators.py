@@ -118,6 +118,12 @@ def test_repeated_passages_are_removed_once(documents, odd_texts):
     assert all(line in texts[i].split("\n") for i, r in found.items() if r.text for line in r.text.split("\n"))
 
 
+def test_short_lines_in_common_stay(documents):
+    texts = [f"own {i}\nbody {i}\n}}\n" for i in range(20)] + ["漢字" * 20 + "\n" + "仮名" * 20] * 2
+    found = {r.doc_id: r.text for r in line_chunks.without_repeated_chunks(documents(texts)).collect()}
+    assert [found[i] for i in range(21)] == texts[:21] and found[21] == ""
+
+
 def test_line_chunks_cover_all_lines():
     lines = [str(i % 7).encode() for i in range(100)]
     chunks = line_chunks.line_chunks(lines)
