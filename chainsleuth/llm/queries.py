@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsleuth.llm import decontamination, embedding_links, licences, line_chunks, mixing, secrets, sharding, simhash, suffix_tree, toxicity
-from chainsleuth.llm.graph import stored
+from chainsleuth.llm import codebooks, decontamination, embedding_links, filter_audit, licences, line_chunks, mixing, quality, secrets, sharding, simhash, suffix_tree, toxicity
+from chainsleuth.llm.graph import join_lookup, stored
 from chainsleuth.session import fresh_path
 
 SHARDS = 24
@@ -92,3 +94,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = suffix_tree.score_texts(docs, docs.where(_fold(F.col("doc_id"), 10) != 0))
     return scored.select("doc_id", (_fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four fifths of the documents."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality.fit(docs, labels.where(_fold(F.col("doc_id"), 5) != 0), ("n_chars",))
+    held_out = (_fold(F.col("doc_id"), 5) == 0).alias("held_out")
+    return quality.scored(docs, model, ("n_chars",)).select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order in which they can run."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as a code of four codebook entries, with its error and that of its label."""
+    codes, books = codebooks.compress(_table(spark, data_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    joined = ",".join(str(x) for book in books for x in book.entries.ravel().tolist())
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    summed = join_lookup(codes, errors, F.col("label").eqNullSafe(F.col("of_label")))
+    return summed.select("vec_id", code.alias("code"), "error", "label_error", F.lit(sha256(joined.encode()).hexdigest()).alias("codebooks_sha256"))
