@@ -25,6 +25,8 @@ FIT_ROWS = 20_000
 #: At most so many words of either kind, and landmarks among them.
 FIT_WORDS = 3_000
 LANDMARKS = 256
+#: Words whose triples are held at a time.
+WORDS_HELD = 4_000
 #: Words with a lower margin say nothing about a text.
 EVIDENT = 0.3
 WIDTH, STEP, SPAN, DECAY = 12, 4, 6, 0.7
@@ -85,6 +87,10 @@ class ToxicityModel:
     scale: np.ndarray
 
     def margins(self, words: list[bytes]) -> np.ndarray:
+        """Each word's margin, from its most toxic piece."""
+        return np.concatenate([np.zeros(0), *(self._margins(words[i : i + WORDS_HELD]) for i in range(0, len(words), WORDS_HELD))])
+
+    def _margins(self, words: list[bytes]) -> np.ndarray:
         owner, parts, norms = triple_features(words)
         sums = np.zeros(len(norms))
         for have, triples, weight in parts:
