@@ -182,7 +182,7 @@ def test_stream_running_history_late_rows_and_restart(spark, odd):
     base = _tmp()
     src = os.path.join(base, "in")
     paths = _split_parquet(os.path.join(odd, "chain_txs.parquet"), src, 3, shuffle=True)
-    hidden = paths[-1] + ".later"
+    hidden = os.path.join(os.path.dirname(paths[-1]), "_later")
     os.rename(paths[-1], hidden)
     store, results, ckpt = (os.path.join(base, x) for x in ("store", "results", "ckpt"))
     jobs.running_history_stream(spark, src, store, results, ckpt, max_files=1)
