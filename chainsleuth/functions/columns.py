@@ -19,6 +19,10 @@ NOT_Z_LISTED = [
 # The 28 standardised ("z-listed") feature columns, in export order.
 Z_LISTED = [c for c in RAW_FEATURE_COLUMNS if c not in NOT_Z_LISTED]
 
+# The same columns as result tables list them: those of the raw feed last.
+_FEED_VALUES = ["gas", "gas_price", "receipt_cumulative_gas_used", "receipt_gas_used", "value", "nonce"]
+Z_LISTED_FEED_LAST = [c for c in Z_LISTED if c not in _FEED_VALUES] + _FEED_VALUES
+
 # The 13 ratio features: name -> (numerator, denominator column, constant added to the denominator).
 RATIO_DEFINITIONS = {
     "involved_trace_ratio": ("trace_involved_amt", "trace_amt", 0),
@@ -93,7 +97,7 @@ def file_name(path: Column) -> Column:
     return F.element_at(F.split(path, "/"), -1)
 
 
-def victim_from_file_name(name: Column) -> Column:
-    """File name without '.csv' and without one leading 'realtime_', 'after_attack_' or 'test_'."""
+def victim_from_file_name(name: Column, prefixes: tuple[str, ...] = ("realtime_", "after_attack_", "test_")) -> Column:
+    """File name without '.csv' and without one leading prefix."""
     stem = F.regexp_replace(name, r"\.csv$", "")
-    return F.regexp_replace(stem, r"^(realtime_|after_attack_|test_)", "")
+    return F.regexp_replace(stem, f"^({'|'.join(prefixes)})", "")

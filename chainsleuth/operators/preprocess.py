@@ -183,9 +183,13 @@ def class_balance(exports: DataFrame, suspects: DataFrame) -> DataFrame:
 
 
 def anti_join_attacks(exports: DataFrame) -> DataFrame:
-    """After-attack rows without the victim's attack transactions of the same export batch."""
+    """After-attack rows without the victim's attack transactions of the same export batch.
+
+    The victim is the file name without 'realtime_' or 'after_attack_'; one whose name begins with 'test_' keeps it.
+    """
     p = file_parts(F.col("source_file"))
-    keyed = exports.withColumn("_batch", p["batch"]).withColumn("_set", p["file_set"]).withColumn("_victim", p["victim_name"])
+    victim = victim_from_file_name(file_name(F.col("source_file")), ("realtime_", "after_attack_"))
+    keyed = exports.withColumn("_batch", p["batch"]).withColumn("_set", p["file_set"]).withColumn("_victim", victim)
     attacks = keyed.where(F.col("_set") == "test_attack").select("_batch", "_victim", "transaction_hash").distinct()
     after = keyed.where(F.col("_set") == "test_after_attack")
     return after.join(attacks, ["_batch", "_victim", "transaction_hash"], "left_anti").select(*exports.columns)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsleuth.functions.columns import Z_LISTED
+from chainsleuth.functions.columns import Z_LISTED_FEED_LAST
 from chainsleuth.operators import evaluate as ev
 from chainsleuth.operators import model as md
 from chainsleuth.operators import preprocess as pp
@@ -32,8 +32,8 @@ def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale_train(spark: SparkSession, data_dir: str, test_fold: int = 1) -> DataFrame:
     """The 28 plain columns of every fold row scaled to the range of the other folds' rows."""
-    rows = _fold_rows(spark, data_dir).select("fold", "source_file", "transaction_hash", *[F.col(c).cast("double").alias(c) for c in Z_LISTED])
-    ranges = md.minmax_ranges(rows.where(F.col("fold") != test_fold), Z_LISTED)
+    rows = _fold_rows(spark, data_dir).select("fold", "source_file", "transaction_hash", *[F.col(c).cast("double").alias(c) for c in Z_LISTED_FEED_LAST])
+    ranges = md.minmax_ranges(rows.where(F.col("fold") != test_fold), Z_LISTED_FEED_LAST)
     return md.minmax_scaled(rows, ranges)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainsleuth.functions.columns import Z_LISTED_FEED_LAST
 from chainsleuth.operators import preprocess as pp
 from chainsleuth.session import ensure_session_defaults, fresh_path
 from chainsleuth.sources import exports as ex
@@ -74,7 +75,7 @@ def zscore_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-scores of every standardised feature within its file."""
     rows = pp.impute_tree_shape(_tables(spark, data_dir).feature_exports)
     z = pp.with_zscores(rows)
-    return z.select("source_file", "transaction_hash", *[f"z_{c}" for c in pp.Z_LISTED])
+    return z.select("source_file", "transaction_hash", *[f"z_{c}" for c in Z_LISTED_FEED_LAST])
 
 
 def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,13 +102,14 @@ RATIO_FEATURES_SQL = (
     + " FROM feature_exports"
 )
 
-_ATTACK_KEY = f"{_BATCH} AS b, {_VICTIM} AS v"
+_ATTACKED = _VICTIM.replace("|test_", "")
+_ATTACK_KEY = f"{_BATCH} AS b, {_ATTACKED} AS v"
 
 ANTI_JOIN_ATTACKS_SQL = (
     f"WITH a AS (SELECT DISTINCT {_ATTACK_KEY}, transaction_hash FROM feature_exports WHERE {_SET} = 'test_attack') "
     f"SELECT f.* FROM feature_exports f WHERE {_SET.replace('source_file', 'f.source_file')} = 'test_after_attack' "
     f"AND NOT EXISTS (SELECT 1 FROM a WHERE a.b = {_BATCH.replace('source_file', 'f.source_file')} "
-    f"AND a.v = {_VICTIM.replace('source_file', 'f.source_file')} AND a.transaction_hash = f.transaction_hash)"
+    f"AND a.v = {_ATTACKED.replace('source_file', 'f.source_file')} AND a.transaction_hash = f.transaction_hash)"
 )
 
 SCORED_FEATURE_LOOKUP_SQL = (

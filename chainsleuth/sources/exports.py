@@ -43,7 +43,7 @@ def write_per_value(df: DataFrame, path: str, column: str, fmt: str = "parquet",
     """
     w = df.repartition(column).write.mode("errorifexists").partitionBy(column)
     if fmt == "csv":
-        w = w.option("header", header).option("timestampFormat", TIMESTAMP_FORMAT)
+        w = w.options(header=header, timestampFormat=TIMESTAMP_FORMAT, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     w.format(fmt).save(path)
 
 
@@ -73,13 +73,10 @@ def saved_run(df: DataFrame, path: str, by: str) -> DataFrame:
 def read_preprocessed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read flat preprocessed CSVs written by ``write_per_value(..., 'source_file', 'csv')``."""
     schema = T.StructType(PREPROCESSED_CSV.fields + [T.StructField("source_file", T.StringType())])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    options = dict(header=True, timestampFormat=TIMESTAMP_FORMAT, mode="FAILFAST", escape='"', emptyValue=EMPTY, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    texts = [f.name for f in PREPROCESSED_CSV.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def read_feature_csv_folder(spark: SparkSession, path: str, most_columns: int = 64) -> DataFrame:

@@ -9,6 +9,8 @@ from chainsleuth.functions.columns import RATIO_NAMES, Z_LISTED
 from chainsleuth.operators import preprocess as pp
 from chainsleuth.plans import preprocessing as jobs
 from chainsleuth.plans import preprocessing_sql as q
+from chainsleuth.sources import exports
+from chainsleuth.sources.tables import Tables
 from comparing import assert_same_rows, duck
 
 CASES = [
@@ -74,6 +76,24 @@ def test_csv_roundtrip_equals_preprocessed(spark, sf001, tmp_path):
     assert sorted(map(tuple, back.select(cols).collect()), key=str) == sorted(map(tuple, pre.select(cols).collect()), key=str)
 
 
+def test_csv_files_keep_odd_text(spark, sf0001, tmp_path):
+    """Outer spaces, empty text, quotes and backslashes made up for the test come back as they were."""
+    row = pp.preprocessed_flat(jobs.preprocess_features(spark, sf0001)).limit(1)
+    odd = ["", " outer ", 'a "quoted" one', "back\\", "a,b", None]
+    rows = row.drop("from_address").crossJoin(spark.createDataFrame([(x,) for x in odd], "from_address string")).select(*row.columns)
+    exports.write_per_value(rows, str(tmp_path / "csv"), "source_file", fmt="csv")
+    back = exports.read_preprocessed_csv(spark, str(tmp_path / "csv"))
+    assert sorted((r.from_address for r in back.collect()), key=str) == sorted(odd, key=str)
+
+
+def test_after_attack_rows_of_a_victim_named_test(spark, sf0001):
+    """Made-up files: 'test_x' is another victim than 'x'."""
+    row = Tables(spark, sf0001).feature_exports.limit(1).drop("source_file")
+    files = ["b/test_attack/test_x.csv", "b/test_after_attack/after_attack_x.csv", "b/test_after_attack/after_attack_test_x.csv"]
+    rows = row.crossJoin(spark.createDataFrame([(f,) for f in files], "source_file string"))
+    assert [r.source_file for r in pp.anti_join_attacks(rows).collect()] == [files[1]]
+
+
 def test_fold_merge_rows(spark, sf001):
     folds = jobs.fold_merge(spark, sf001)
     got = {(r["fold"], r["n"]) for r in folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
