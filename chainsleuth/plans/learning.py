@@ -127,10 +127,8 @@ def rf_holdout_scores(spark: SparkSession, data_dir: str, forest: dict | None =
     """Forest trained on the repeatable 70% of fold rows (no oversampling), probabilities of the rest."""
     frame = _frame(spark, data_dir)
     split = holdout_split(spark, data_dir)
-    rows = frame.join(split, ["source_file", "transaction_hash"])
-    model, ranges = md.fit_forest(rows.where("is_train"), forest)
-    s = md.score(model, ranges, rows.where(~F.col("is_train")), ["source_file", "transaction_hash", "is_sus"])
-    return s.select("source_file", "transaction_hash", "is_sus", F.col("probability").alias("score"))
+    rows = materialize(frame.join(split, ["source_file", "transaction_hash"]))
+    return md.attack_probabilities(rows.where("is_train"), rows.where("NOT is_train"), ["source_file", "transaction_hash", "is_sus"], forest)
 
 
 def rf_score_test_sets(spark: SparkSession, data_dir: str, forest: dict | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from chainsleuth.operators import drift, ranges
 from chainsleuth.plans import detection as jobs
 from chainsleuth.plans import detection_sql as q
+from chainsleuth.plans import learning
 from comparing import assert_same_rows, data_root, duck
 
 
@@ -44,6 +45,13 @@ def test_numbers_are_gapless_over_ranges(spark):
         assert sorted(r.number for r in own) == list(range(100 * g)) and {r.of for r in own} == {100 * g}
 
 
+def auc(scores, actual) -> float:
+    """Share of (positive, negative) pairs in the right order, ties one half."""
+    positive, negative = scores[actual == 1], scores[actual == 0]
+    assert len(positive) and len(negative)
+    return sum((p > negative).mean() + 0.5 * (p == negative).mean() for p in positive) / len(positive)
+
+
 def test_detection_finds_held_out_attacks(spark, sf001):
     scored = jobs.chain_attack_detection(spark, sf001)
     assert dict(scored.dtypes) == {"incident_id": "bigint", "transaction_hash": "string", "block_timestamp": "timestamp", "is_sus": "int", "score": "double", "predicted": "int"}
@@ -51,6 +59,16 @@ def test_detection_finds_held_out_attacks(spark, sf001):
     listed = duck(sf001, f"SELECT incident_id, transaction_hash FROM ({q.HIT_FEATURES_SQL}) WHERE fold IS NULL")
     assert sorted(zip(rows.incident_id, rows.transaction_hash)) == sorted(zip(listed.incident_id, listed.transaction_hash))
     assert ((rows.score > 0.5) == (rows.predicted == 1)).all()
-    attacks, others = rows[rows.is_sus == 1].score, rows[rows.is_sus == 0].score
-    assert len(attacks) and len(others)
-    assert sum((a > others).mean() + 0.5 * (a == others).mean() for a in attacks) / len(attacks) >= 0.8
+    assert auc(rows.score, rows.is_sus) >= 0.8
+
+
+def test_streamed_alarms_find_held_out_attacks(spark, sf001, tmp_path):
+    rows = jobs.stream_attack_alarms(spark, sf001, str(tmp_path)).toPandas()
+    listed = set(duck(sf001, "SELECT sus_tx FROM suspect_list WHERE sus_tx IS NOT NULL").sus_tx)
+    assert auc(rows.score, rows.transaction_hash.isin(listed).astype(int)) >= 0.8
+
+
+@pytest.mark.parametrize("job", [learning.rf_holdout_scores, learning.rf_score_test_sets])
+def test_forests_rank_attacks_of_feature_files_first(spark, sf001, job):
+    rows = job(spark, sf001).toPandas()
+    assert rows.score.between(0, 1).all() and auc(rows.score, rows.is_sus) >= 0.8
