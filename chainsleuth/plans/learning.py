@@ -85,7 +85,7 @@ def _leave_one_fold_out(frame: DataFrame, over: DataFrame, forest: dict | None,
         if train.limit(1).count() == 0 or test.limit(1).count() == 0:
             continue
         model, ranges = md.fit_forest(train, forest, features)
-        scored.append(md.score(model, ranges, test, columns, features).drop("probability"))
+        scored.append(md.score(model, ranges, test, columns, features))
         importances += md.importances(model, f, features)
     weights = frame.sparkSession.createDataFrame(importances, "fold int, feature string, importance double")
     return saved(reduce(DataFrame.unionByName, scored), "fold-scores", "fold"), saved(weights, "fold-importances")
