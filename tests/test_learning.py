@@ -159,3 +159,9 @@ def test_feature_lists_are_compared(spark, sf001):
     assert found.groupby("feature_list").n_features.first().to_dict() == {"full": 56, "short": 27}
     assert not found.duplicated(["feature_list", "fold"]).any() and found.fold.nunique() == 5
     assert (found.auc.dropna() >= 0.8).all() and (found.tp + found.fn == found.actual_attacks).all()
+
+
+def test_fold_importances_are_shares_of_each_forest(spark, sf001):
+    found = jobs.rf_fold_importances(spark, sf001, {"numTrees": 5, "maxDepth": 4, "seed": 1}).toPandas()
+    assert (found.importance >= 0).all() and found.groupby("fold").feature.nunique().eq(2 * len(Z_LISTED)).all()
+    assert found.groupby("fold").importance.sum().to_numpy() == pytest.approx(1.0)
