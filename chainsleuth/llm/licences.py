@@ -1,45 +1,43 @@
-"""Find licence texts in files by the rarest word of each phrase.
+"""Find licences in files through a positional index of their rare words.
 
-Every place of a phrase's rarest word is looked up, and the whole phrase compared there. Around a
-template's mandatory phrase the rest of its wording is compared in line; a label is given when enough of
-it stands there. Each template is thus decided alone, whatever else a file holds.
+The index lists where the rarest words of each licence wording stand in it; rarity is measured over the corpus.
+A file's occurrences of these words each say where the wording would begin. Where enough of them agree, but for a
+few inserted or missing words, the wording's mandatory phrase is looked for and the rest compared. Each wording has
+rare words of its own, so that it is decided whatever else a file holds.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsleuth.llm.blocks import ALPHANUMERIC, codes_of, text_blocks, with_id, word_table
+from chainsleuth.llm.licence_texts import TEMPLATES
 
 #: Phrases that count wherever they stand, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Label, characteristic wording, and the phrase in it that must be present.
-TEMPLATES = [
-    ("agpl", "licensed under the gnu affero general public license", "affero general public license"),
-    ("apache", "licensed under the apache license version 2 0", "apache license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    ("bsd", "released under the bsd license", "bsd license"),
-    ("cc-by-nc", "licensed under cc by nc", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa", "cc by sa"),
-    ("cc0", "to the extent possible under law the author has waived all copyright and related rights", "waived all copyright"),
-    ("gpl", "this work is licensed under the gnu general public license version", "gnu general public license"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
-    ("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge to any person"),
-    ("mit", "released under the mit license", "mit license"),
-    ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
-    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
-]
-#: Share of a template's words that must stand in their places.
+#: Rare words indexed for each wording, and the share of them that must agree on its place.
+RARE_WORDS = 8
+LEAST_AGREED = 0.5
+#: Share of a wording's words that must stand in their places.
 LEAST_MATCH = 0.6
+#: Words may stand so many places off in long wordings; in short ones, one place for every eight words.
+MOST_SHIFT = 8
+#: Places compared at a time.
+COMPARED = 2_000
+
+
+def _words(text: str) -> list[bytes]:
+    return text.encode().translate(ALPHANUMERIC).split()
 
 
 def _vocabulary() -> pa.Array:
-    """All words of the templates and phrases."""
-    return pa.array(sorted({w for text in (*PHRASES, *(words for _, words, _ in TEMPLATES)) for w in text.encode().split()}), pa.binary())
+    """All words of the wordings and phrases."""
+    return pa.array(sorted({w for text in (*PHRASES, *(wording for _, wording, _ in TEMPLATES)) for w in _words(text)}), pa.binary())
 
 
 def word_rarity(docs: DataFrame) -> dict[bytes, float]:
@@ -73,51 +71,96 @@ def _places(own: np.ndarray, first: np.ndarray, phrase: np.ndarray, rarest: int)
     return at, texts
 
 
-def _matched(own: np.ndarray, first: np.ndarray, wording: np.ndarray, starts: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Share of a wording's words that stand in line from each start, inside its text."""
-    same = np.zeros(len(starts))
-    for i, word in enumerate(wording):
-        inside = (starts + i >= first[texts]) & (starts + i < first[texts + 1])
-        same[inside] += own[starts[inside] + i] == word
-    return same / len(wording)
+@dataclass
+class Wording:
+    """A licence wording as word codes; ``postings``: the places of each of its rare words, the rarest first."""
+
+    label: str
+    words: np.ndarray
+    phrase: np.ndarray
+    before: int
+    postings: list[tuple[int, np.ndarray]]
+    shift: int
+
+    @classmethod
+    def indexed(cls, label: str, wording: str, phrase: str, vocabulary: pa.Array, rarity: np.ndarray) -> Wording:
+        words, key = (codes_of(pa.array(_words(t), pa.binary()), vocabulary) for t in (wording, phrase))
+        before = next(i for i in range(len(words)) if (words[i : i + len(key)] == key).all())
+        own = np.unique(words)
+        rare = own[np.argsort(-rarity[own], kind="stable")][:RARE_WORDS]
+        return cls(label, words, key, before, [(int(w), np.flatnonzero(words == w)) for w in rare], min(MOST_SHIFT, len(words) // 8))
+
+    def starts(self, places_of) -> np.ndarray:
+        """Where the wording may begin: places on which enough of its rare words agree."""
+        voted = [np.sort(np.concatenate([places_of(word) - offset for offset in offsets])) for word, offsets in self.postings]
+        needed = int(np.ceil(LEAST_AGREED * len(voted)))
+        # Of any so many rare words, one is among the first; its places are all there is to look at.
+        starts = np.unique(np.concatenate(voted[: len(voted) - needed + 1]))
+        agreed = np.zeros(len(starts), np.int64)
+        for places in voted:
+            agreed += np.searchsorted(places, starts + self.shift, side="right") > np.searchsorted(places, starts - self.shift)
+        return starts[agreed >= needed]
+
+    def matched(self, own: np.ndarray, starts: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Share of the wording's words that stand in their places, but for the shift, in the texts from
+        ``first`` to ``end``; 0 where the phrase is missing."""
+        reach = np.arange(-self.shift, len(self.words) + self.shift)
+        at = starts[:, None] + reach
+        inside = (at >= first[:, None]) & (at < end[:, None])
+        near = np.where(inside, own[np.clip(at, 0, len(own) - 1)], -1)
+        same, phrase = np.zeros((len(starts), len(self.words)), bool), np.zeros(len(starts), bool)
+        for shift in range(2 * self.shift + 1):
+            same |= near[:, shift : shift + len(self.words)] == self.words
+            phrase |= (near[:, shift + self.before : shift + self.before + len(self.phrase)] == self.phrase).all(axis=1)
+        return np.where(phrase, same.mean(axis=1), 0.0)
+
+
+def recognised(own: np.ndarray, first: np.ndarray, wordings: list[Wording]) -> tuple[list[set[str]], np.ndarray]:
+    """Labels of each text of a block, and the largest share of a wording that it holds; ``own``: its word codes."""
+    order = np.argsort(own, kind="stable")
+    ordered = own[order]
+    places_of = lambda word: order[np.searchsorted(ordered, word) : np.searchsorted(ordered, word, side="right")]
+    labels, best = [set() for _ in first[1:]], np.zeros(len(first) - 1)
+    for wording in wordings:
+        every = wording.starts(places_of)
+        for i in range(0, len(every), COMPARED):
+            starts = every[i : i + COMPARED]
+            # A wording that begins before its text still has its middle there.
+            middle = np.clip(starts + wording.before, 0, len(own) - 1)
+            texts = np.searchsorted(first, middle, side="right") - 1
+            share = wording.matched(own, starts, first[texts], first[texts + 1])
+            enough = share >= LEAST_MATCH
+            np.maximum.at(best, texts[enough], share[enough])
+            for text in np.unique(texts[enough]).tolist():
+                labels[text].add(wording.label)
+    return labels, best
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, phrases, labels, score) of every row; a null text has no words.
 
     ``phrases`` lists where the words of a known phrase stand, as (label, start); ``labels`` those of
-    recognised templates, sorted; ``score`` is the largest matched share of a template, 1 if only
+    recognised wordings, sorted; ``score`` is the largest matched share of a wording, 1 if only
     phrases were found, else 0.
     """
     rarity, kept = word_rarity(docs), docs.select("doc_id", "text")
 
     def run(batches):
         vocabulary = _vocabulary()
-
-        def coded(phrase):
-            words = phrase.encode().split()
-            return codes_of(pa.array(words, pa.binary()), vocabulary), max(range(len(words)), key=lambda i: rarity.get(words[i], 0.0))
-
-        phrases = [(label, *coded(p)) for p, label in PHRASES.items()]
-        templates = [(label, coded(words)[0], len(words[: words.index(phrase)].split()), *coded(phrase)) for label, words, phrase in TEMPLATES]
+        rare = np.array([rarity.get(w, 0.0) for w in vocabulary.to_pylist()])
+        phrases = [(label, codes_of(pa.array(_words(p), pa.binary()), vocabulary)) for p, label in PHRASES.items()]
+        wordings = [Wording.indexed(*template, vocabulary, rare) for template in TEMPLATES]
         for rows, texts in text_blocks(batches):
             table = word_table(texts, ALPHANUMERIC)
             own = codes_of(table.words, vocabulary)[table.codes] if len(table.words) else np.zeros(0, np.int64)
-            bases, labels, best = [[] for _ in texts], [set() for _ in texts], np.zeros(len(texts))
-            for label, phrase, rarest in phrases:
-                for place, doc in zip(*map(np.ndarray.tolist, _places(own, table.first, phrase, rarest))):
+            bases = [[] for _ in texts]
+            for label, phrase in phrases:
+                for place, doc in zip(*map(np.ndarray.tolist, _places(own, table.first, phrase, int(np.argmax(rare[phrase]))))):
                     bases[doc].append({"label": label, "start": place - int(table.first[doc])})
-            for label, wording, before, phrase, rarest in templates:
-                places, docs_ = _places(own, table.first, phrase, rarest)
-                share = _matched(own, table.first, wording, places - before, docs_)
-                enough = share >= LEAST_MATCH
-                np.maximum.at(best, docs_[enough], share[enough])
-                for doc in np.unique(docs_[enough]).tolist():
-                    labels[doc].add(label)
+            labels, best = recognised(own, table.first, wordings) if len(own) else ([()] * len(texts), np.zeros(len(texts)))
             scores = np.where(best > 0, best, [float(bool(b)) for b in bases])
-            labels = [sorted(found) for found in labels]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(np.diff(table.first).astype(np.int64)), pa.array(bases, pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))), pa.array(labels, pa.list_(pa.string())), pa.array(scores)],
+                [rows.column(0), pa.array(np.diff(table.first).astype(np.int64)), pa.array(bases, pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))), pa.array([sorted(found) for found in labels], pa.list_(pa.string())), pa.array(scores)],
                 ["doc_id", "n_words", "phrases", "labels", "score"],
             )
 

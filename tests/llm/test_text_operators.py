@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from chainsleuth.llm import decontamination, licences, line_chunks, simhash, suffix_tree
+from chainsleuth.llm import decontamination, licence_texts, licences, line_chunks, simhash, suffix_tree
 
 SPACED, ALPHANUMERIC = re.compile(r"[^\x20\x09-\x0D]+"), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -100,13 +100,40 @@ def test_licences(documents, odd_texts):
 
 
 def test_each_licence_of_a_notice_file_is_found(documents):
-    wording = {phrase: text for _, text, phrase in licences.TEMPLATES}
+    wording = {phrase: text for _, text, phrase in licence_texts.SENTENCES}
     notice = "\n".join(["Released under the MIT License", *(wording[p] for p in ("with or without fee", "source and binary forms", "waived all copyright"))])
     found = {r.doc_id: r for r in licences.find_licences(documents([notice, *["released under the license"] * 20])).collect()}
     assert found[0].labels == ["bsd", "cc0", "isc", "mit"] and found[0].score == 1
     assert not any(found[i].labels for i in range(1, 21))
 
 
+def test_licence_files_titles_and_identifiers(documents):
+    filler = "some ordinary words about rivers and stones that have no licence in them " * 30
+    changed = licence_texts.MIT.replace("without restriction", "wholly without any restriction").replace("express or implied", "either express or else implied")
+    texts = {
+        f"{filler}{licence_texts.BSD}\n{filler}": ["bsd"],
+        f"# {changed}": ["mit"],
+        "MIT License\n\nCopyright (c) 2020 A. Person": ["mit"],
+        "// SPDX-License-Identifier: Apache-2.0\nint main() {}": ["apache"],
+        "# SPDX-License-Identifier: GPL-3.0-or-later": ["gpl"],
+        licence_texts.GPL.replace("GNU General", "GNU Lesser General"): ["lgpl"],
+        f"{licence_texts.APACHE}\n{licence_texts.ZLIB}\n{licence_texts.ISC}": ["apache", "isc", "zlib"],
+        "this software may be used by any person for any purpose, without fee or charge": [],
+        filler: [],
+    }
+    found = {r.doc_id: r.labels for r in licences.find_licences(documents([*texts, *[filler] * 20])).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_licence_phrases_match_a_plain_search(documents):
+    rng = np.random.default_rng(11)
+    texts = [" ".join(rng.choice(["cc", "by", "CC", "general", "public", "license", "all", "rights", "reserved", "é"], rng.integers(0, 40))) for _ in range(300)]
+    for r in licences.find_licences(documents(texts)).collect():
+        own = words(ALPHANUMERIC, texts[r.doc_id])
+        wanted = {(label, i) for phrase, label in licences.PHRASES.items() for i in range(len(own)) if own[i : i + len(phrase.split())] == phrase.split()}
+        assert {(p.label, p.start) for p in r.phrases} == wanted and len(r.phrases) == len(wanted) and r.n_words == len(own)
+
+
 def test_repeated_passages_are_removed_once(documents, odd_texts):
     passage = "\n".join(f"shared line {i} of a passage" for i in range(40))
     texts = [*odd_texts, f"own start\n{passage}\nown end", f"another\nbeginning\n{passage}", "unique\nlines\nonly"]
