@@ -145,6 +145,19 @@ def test_repeated_passages_are_removed_once(documents, odd_texts):
     assert all(line in texts[i].split("\n") for i, r in found.items() if r.text for line in r.text.split("\n"))
 
 
+@pytest.mark.parametrize("n_lines", [1, 2, 3, 6])
+def test_short_passages_are_removed_whole(documents, n_lines):
+    every = [f"w{i}" for i in range(60)]
+    size = 60 // n_lines
+    lines = [" ".join(every[i : i + size]) for i in range(0, 60, size)]
+    if n_lines == 6:
+        lines[2:2] = ["", "Heading"]
+    passage = "\n".join(lines)
+    texts = [f"first\n{passage}\nend", f"Title\n\n{passage}\nlast words", passage, f"stock sentence: {' '.join(every[:12])}\nown", f"stock sentence: {' '.join(every[:12])}\nother"]
+    found = {r.doc_id: r.text for r in line_chunks.without_repeated_chunks(documents(texts)).collect()}
+    assert [found[i] for i in range(5)] == [texts[0], "Title\n\nlast words", "", *texts[3:]]
+
+
 def test_short_lines_in_common_stay(documents):
     texts = [f"own {i}\nbody {i}\n}}\n" for i in range(20)] + ["漢字" * 20 + "\n" + "仮名" * 20] * 2
     found = {r.doc_id: r.text for r in line_chunks.without_repeated_chunks(documents(texts)).collect()}
