@@ -3,8 +3,8 @@
 The main tree predicts each word from up to two words before it. A context is kept when its next-word
 distribution diverges from that of the contexts inside it; a word is scored from the longest kept
 suffix of what precedes it, smoothed by the shorter ones. Below them all stands the frequency of the
-word or, for words that are not frequent, a second tree that spells them; its symbols are 32 classes of
-bytes. What is sent to tasks is bounded by shares of the corpus, what is counted is not.
+word, however rare, or, for words never seen, a second tree that spells them; its symbols are 32 classes of
+bytes. What is sent to tasks is bounded by shares of the corpus; the counts of all other words are joined.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chainsleuth.llm.blocks import SPACED, WordTable, text_blocks, with_id, word_table
 from chainsleuth.llm.graph import stored
 
-#: Words with this share of all tokens are sent to every task: at most 1 / HEAD_SHARE of them.
+#: Words with this share of all tokens are sent to every task: at most 1 / HEAD_SHARE of them. Only they make up contexts.
 HEAD_SHARE = 5e-7
 #: Runs of two or three words must make up this share of all places to be sent: at most 1 / RUN_SHARE of either length.
 RUN_SHARE = 2e-7
@@ -283,9 +283,9 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
     scale = np.log10(total + 0.1 * (distinct + (n_texts > 0) + 1))
     head = words.where(F.col("n") >= max(1.0, HEAD_SHARE * total)).toArrow().sort_by("key")
     known, times = np.asarray(head["key"]), np.asarray(head["n"])
-    #: Each distinct word counts once for words never seen; these and the rare ones are spelled.
+    #: Each distinct word counts once for words never seen, which are spelled.
     mass = total + distinct + 2
-    log_escape = np.log10((mass - n_texts - 1 - times.sum()) / mass)
+    log_unseen = float(np.log10((distinct + 1) / mass))
     log_words = np.log10(np.concatenate([[n_texts + 1], times]) / mass)
     of_bytes = np.zeros(256)
     for key, n in counts.where(F.col("kind") == BYTE).select("key", "n").collect():
@@ -303,22 +303,29 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
             logs = np.where(found, np.log10(np.append(times, 0)[at] + 0.1), 0.0)
             of_text = np.repeat(np.arange(len(texts)), np.diff(table.first))
             base = np.bincount(of_text, logs[table.codes], minlength=len(texts)).astype(float)
-            alone = log_words[at + 1]
-            alone[~found] = log_escape + spelling.spelled(table.words.filter(pa.array(~found)).to_pylist())
+            #: What words that were not sent have by themselves is added when their counts are joined.
+            alone, spelled = np.where(found, log_words[at + 1], 0.0), np.zeros(len(found))
+            spelled[~found] = spelling.spelled(table.words.filter(pa.array(~found)).to_pylist())
             each = tree.refined(numbered(table, hashes, known), np.insert(alone[table.codes], table.first[1:], log_words[0]))
             score = np.add.reduceat(each, table.first[:-1] + np.arange(len(texts)))
             n_found = np.bincount(of_text, found[table.codes], minlength=len(texts)).astype(np.int64)
             rare = ~found[table.codes]
             pairs, n = np.unique(of_text[rare] * np.int64(len(hashes) or 1) + table.codes[rare], return_counts=True)
             firsts = np.searchsorted(pairs, np.arange(len(texts) + 1) * np.int64(len(hashes) or 1)).astype(np.int32)
-            lists = (pa.ListArray.from_arrays(firsts, pa.array(v)) for v in (hashes[pairs % (len(hashes) or 1)] if len(hashes) else np.zeros(0, np.int64), n.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(table.first).astype(np.int64) + 1), pa.array(n_found), pa.array(base, pa.float64()), pa.array(score, pa.float64()), *lists], ["doc_id", "n_tokens", "head_known", "head_log", "score", "rare", "rare_n"])
+            word = pairs % (len(hashes) or 1)
+            lists = (pa.ListArray.from_arrays(firsts, pa.array(v)) for v in (hashes[word], n.astype(np.int64), spelled[word].astype(np.float32)))
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(table.first).astype(np.int64) + 1), pa.array(n_found), pa.array(base, pa.float64()), pa.array(score, pa.float64()), *lists], ["doc_id", "n_tokens", "head_known", "head_log", "head_score", "rare", "rare_n", "spelled"])
 
     kept = docs.select("doc_id", "text")
-    scored = stored(kept.mapInArrow(run, with_id(docs, "n_tokens long, head_known long, head_log double, score double, rare array<long>, rare_n array<long>")).withColumn("row_id", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row_id", F.explode(F.arrays_zip("rare", "rare_n")).alias("w")).select("row_id", F.col("w.rare").alias("key"), F.col("w.rare_n").alias("times"))
+    scored = stored(kept.mapInArrow(run, with_id(docs, "n_tokens long, head_known long, head_log double, head_score double, rare array<long>, rare_n array<long>, spelled array<float>")).withColumn("row_id", F.monotonically_increasing_id()), "scored")
+    rare = scored.select("row_id", F.explode(F.arrays_zip("rare", "rare_n", "spelled")).alias("w")).select("row_id", F.col("w.rare").alias("key"), F.col("w.rare_n").alias("times"), F.col("w.spelled").alias("spelled"))
     seen = F.coalesce("n", F.lit(0))
-    tail = rare.join(words, "key", "left").groupBy("row_id").agg(F.sum(F.col("times") * F.log10(seen + F.lit(0.1))).alias("tail_log"), F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("tail_known"))
+    alone = F.when(seen > 0, F.log10(seen / F.lit(float(mass)))).otherwise(F.lit(log_unseen) + F.col("spelled"))
+    tail = rare.join(words, "key", "left").groupBy("row_id").agg(
+        F.sum(F.col("times") * F.log10(seen + F.lit(0.1))).alias("tail_log"),
+        F.sum(F.col("times") * alone).alias("tail_score"),
+        F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("tail_known"),
+    )
     end_log = float(np.log10(n_texts + 0.1))
     return scored.join(tail, "row_id", "left").select(
         "doc_id",
@@ -326,5 +333,5 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
         (F.col("head_known") + F.coalesce("tail_known", F.lit(0)) + int(n_texts > 0)).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("head_log") + F.coalesce("tail_log", F.lit(0.0)) + end_log - F.col("n_tokens") * float(scale)).alias("base_score"),
-        "score",
+        (F.col("head_score") + F.coalesce("tail_score", F.lit(0.0))).alias("score"),
     )

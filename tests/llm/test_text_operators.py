@@ -186,6 +186,16 @@ def test_word_frequencies_and_suffix_tree(documents, odd_texts):
     assert nothing.n_known == 0 and nothing.train_tokens == 0 and nothing.score < 0
 
 
+def test_rare_words_are_known_at_every_corpus_size(documents, odd_texts, monkeypatch):
+    learn, scored = documents([*odd_texts, "the cat sat on the mat", "the dog sat"] * 2), documents([*odd_texts, "the cat sat", "the zqx sat"])
+    monkeypatch.setattr(suffix_tree, "RUN_SHARE", 1.0)
+    found = []
+    for share in (suffix_tree.HEAD_SHARE, 1.0):
+        monkeypatch.setattr(suffix_tree, "HEAD_SHARE", share)
+        found.append({r.doc_id: (r.n_known, r.base_score, r.score) for r in suffix_tree.score_texts(scored, learn).collect()})
+    assert all(found[0][i] == pytest.approx(found[1][i], rel=1e-6) for i in found[0])
+
+
 def test_next_classes_sum_to_one(documents):
     counts = suffix_tree.corpus_counts(documents(["abab abab cdcd", "abba"] * 50))
     tree = suffix_tree.SpellingTree.fitted(suffix_tree.kept_contexts(counts), np.ones(256))
