@@ -4,7 +4,11 @@ The main tree predicts each word from up to two words before it. A context is ke
 distribution diverges from that of the contexts inside it; a word is scored from the longest kept
 suffix of what precedes it, smoothed by the shorter ones. Below them all stands the frequency of the
 word, however rare, or, for words never seen, a second tree that spells them; its symbols are 32 classes of
-bytes. What is sent to tasks is bounded by shares of the corpus; the counts of all other words are joined.
+bytes.
+
+The tree is a Spark table with one weight for each word and run of words, whose sum over a text is its score.
+It holds every run that occurs LEAST_COUNT times, whatever the size of the corpus. Tasks are sent the most
+frequent entries, whose number is bounded by their share of the corpus; all others are joined.
 """
 
 from __future__ import annotations
@@ -21,9 +25,11 @@ from pyspark.sql import functions as F
 from chainsleuth.llm.blocks import SPACED, WordTable, text_blocks, with_id, word_table
 from chainsleuth.llm.graph import stored
 
-#: Words with this share of all tokens are sent to every task: at most 1 / HEAD_SHARE of them. Only they make up contexts.
+#: Runs of two or three words are learned from so many occurrences on, at every corpus size.
+LEAST_COUNT = 2
+#: Words with this share of all tokens are sent to every task: at most 1 / HEAD_SHARE of them.
 HEAD_SHARE = 5e-7
-#: Runs of two or three words must make up this share of all places to be sent: at most 1 / RUN_SHARE of either length.
+#: Runs with this share of all places are sent to every task: at most 1 / RUN_SHARE of either length.
 RUN_SHARE = 2e-7
 #: Taken off each count of a next word, for words not seen in a context.
 DISCOUNT = 0.75
@@ -33,9 +39,10 @@ LEAST_DEVIATION = 3.09
 #: Bytes of text whose places are looked at together; each takes some ten numbers a word.
 RUN_BLOCK_BYTES = 2 << 20
 
-#: Frequent words are numbered from 1 in so many bits; 0 is the end of a text, the last number any other word.
-ID_BITS = 21
-OTHER_WORD = (1 << ID_BITS) - 1
+#: Filters of keys have 64 times 2 ** FILTER_BITS bits. A fuller filter lets more keys pass, which only costs time.
+FILTER_BITS = 22
+#: Stands for the end of a text, and before its first word for the start; and what keys of runs are multiplied by.
+END, MIX = 0x1B873593CC9E2D51, 0x2545F4914F6CDD1D
 
 #: For spelling: letters of context, the share of all places a context must have (which bounds the
 #: contexts), the likelihood ratio it must reach (chi-squared, 31 degrees, 0.1 %), and the weight of
@@ -164,11 +171,6 @@ class SpellingTree:
         return np.add.reduceat(self.log_next[self.state[contexts], CLASSES[flat]] + self.log_byte[flat], np.cumsum(lengths) - lengths)
 
 
-def numbered(table: WordTable, hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Numbers of a block's words, by their places in ``known``, with an end after each text."""
-    return np.insert(places_in(known, hashes, OTHER_WORD - 1)[table.codes] + 1, table.first[1:], 0)
-
-
 def places_in(known: np.ndarray, keys: np.ndarray, absent: int = -1) -> np.ndarray:
     """Place of each key in the sorted array ``known``; ``absent`` where it isn't there."""
     if not len(known):
@@ -177,94 +179,132 @@ def places_in(known: np.ndarray, keys: np.ndarray, absent: int = -1) -> np.ndarr
     return np.where(known[at] == keys, at, absent)
 
 
-def runs(numbers: np.ndarray) -> list[np.ndarray]:
-    """For each place, the keys of the runs of two and of three words that end there; -1 where a
-    word before it has no number, or the run would reach over the start of a text.
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each value of the column ``key``, in words of 64 bits."""
+    slots = keys.groupBy(F.expr(f"shiftrightunsigned(key, {64 - FILTER_BITS})").alias("slot"))
+    found = slots.agg(F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS INT)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS, np.int64)
+    bits[np.asarray(found["slot"])] = np.asarray(found["bits"])
+    return bits
 
-    A key holds the words' numbers, the last in the lowest bits; the first of three is raised by one,
-    which tells the two kinds of keys apart.
-    """
-    one = np.concatenate([[0], numbers[:-1]])
-    two = np.concatenate([[0], one[:-1]])
-    pairs = np.where(one != OTHER_WORD, one << ID_BITS | numbers, -1)
-    return [pairs, np.where((pairs >= 0) & (one != 0) & (two != OTHER_WORD), (two + 1) << 2 * ID_BITS | pairs, -1)]
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are surely not in the filter."""
+    return bits[keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)] >> (keys & 63) & 1 == 1
+
+
+def followed(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of runs with one more word."""
+    return (run ^ run >> 29) * MIX + word
 
 
-def inner_runs(triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the first two and of the last two words of runs of three."""
-    return (triples >> ID_BITS) - (1 << ID_BITS), triples & ((1 << 2 * ID_BITS) - 1)
+@dataclass
+class Places:
+    """For each word and end of a block: its key, the one before it, and the keys of the runs of two and of
+    three that end there. ``inside`` is false where a run of three would reach over the start of a text."""
+
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+    pair_before: np.ndarray
+    triple: np.ndarray
+    inside: np.ndarray
+
+    @classmethod
+    def of(cls, table: WordTable, hashes: np.ndarray) -> Places:
+        word = np.insert(hashes[table.codes], table.first[1:], END)
+        before = np.concatenate([[END], word[:-1]])
+        pair = followed(before, word)
+        pair_before = np.concatenate([[0], pair[:-1]])
+        return cls(word, before, pair, pair_before, followed(pair_before, word), before != END)
 
 
-def frequent_runs(texts: DataFrame, known: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, in order, and counts of the runs of words that occur at least ``least`` times.
+def frequent_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(key, length, context, shorter, n) of all runs of two and three words that occur LEAST_COUNT times.
 
-    Runs of two are counted first: only where both of its pairs are frequent can a run of three be.
+    ``context`` is the key of the run without its last word, ``shorter`` that without its first. No run is
+    more frequent than the runs inside it. So runs of two are counted where both words are frequent, and runs
+    of three where both of their pairs are.
     """
-    spark, keys, n = texts.sparkSession, np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for longer in (0, 1):
-        sent = spark.sparkContext.broadcast((known, keys))
-
-        def run(batches, longer=longer, sent=sent):
-            known, pairs = sent.value
-            for _, block in text_blocks(batches, RUN_BLOCK_BYTES):
-                table = word_table(block, SPACED)
-                own = runs(numbered(table, word_hashes(table.words), known))[longer]
-                own, n = np.unique(own[(own >= 0) & (own & OTHER_WORD != OTHER_WORD)], return_counts=True)
-                if longer:
-                    first, last = inner_runs(own)
-                    frequent = (places_in(pairs, first) >= 0) & (places_in(pairs, last) >= 0)
-                    own, n = own[frequent], n[frequent]
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(n.astype(np.int64))], ["key", "n"])
-
-        counts = texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        found = counts.where(F.col("n") >= least).toArrow().sort_by("key")
-        keys, n = np.concatenate([keys, found["key"]]), np.concatenate([n, found["n"]])
-    return keys, n
+    spark, frequent = texts.sparkSession, F.col("n") >= LEAST_COUNT
+    of_words = spark.sparkContext.broadcast(key_filter(words.where(frequent)))
 
+    def pairs(batches):
+        for _, block in text_blocks(batches, RUN_BLOCK_BYTES):
+            table = word_table(block, SPACED)
+            hashes = word_hashes(table.words)
+            at = Places.of(table, hashes)
+            known = np.insert(may_hold(of_words.value, hashes)[table.codes], table.first[1:], True)
+            keys, n = np.unique(at.pair[known & np.concatenate([[True], known[:-1]])], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
 
-@dataclass
-class WordTree:
-    """Kept ``contexts`` with the log10 share that each leaves to its suffix, and the ``runs`` of a
-    kept context and a next word, with the share of that word."""
+    counted = texts.select("text").mapInArrow(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    of_pairs = spark.sparkContext.broadcast(key_filter(counted.where(frequent)))
 
-    contexts: np.ndarray
-    log_left: np.ndarray
-    runs: np.ndarray
-    share: np.ndarray
+    def runs(batches):
+        for _, block in text_blocks(batches, RUN_BLOCK_BYTES):
+            table = word_table(block, SPACED)
+            at = Places.of(table, word_hashes(table.words))
+            known = may_hold(of_pairs.value, at.pair)
+            both = known & np.concatenate([[False], known[:-1]]) & at.inside
+            for length, held, key, context, shorter in ((2, known, at.pair, at.before, at.word), (3, both, at.triple, at.pair_before, at.pair)):
+                own, first, n = np.unique(key[held], return_index=True, return_counts=True)
+                columns = own, np.full(len(own), length, np.int32), context[held][first], shorter[held][first], n.astype(np.int64)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "length", "context", "shorter", "n"])
 
-    @classmethod
-    def fitted(cls, keys: np.ndarray, n: np.ndarray, word_n: np.ndarray) -> WordTree:
-        """From the frequent runs, and the counts of the numbered words (the first is that of ends)."""
-        if not len(keys):
-            return cls(keys, np.zeros(0), keys, np.zeros(0))
-        triple, context = keys >> 2 * ID_BITS > 0, keys >> ID_BITS
-        # Runs within a frequent run are as frequent, so that their counts are known.
-        first, last = (places_in(keys, k) for k in inner_runs(keys))
-        total = np.where(triple, n[first], word_n[np.where(triple, 0, context)])
-        inner_total = np.where(triple, word_n[context & OTHER_WORD], word_n.sum())
-        expected = np.where(triple, n[last], word_n[keys & OTHER_WORD]) / inner_total
-        begins = np.flatnonzero(np.diff(context, prepend=-1))
-        sums = lambda x: np.add.reduceat(x, begins)
-        followers, size = sums(np.ones(len(keys))), total[begins].astype(float)
-        rest = np.maximum(size - sums(n), 0.0)
-        of_rest = rest * np.log(np.maximum(rest, 1e-9) / size / np.maximum(1 - sums(expected), 1e-9))
-        ratio = 2 * (sums(n * np.log(n / total / expected)) + of_rest)
-        spread = 2 / (9 * followers)
-        kept = ratio > followers * (1 - spread + LEAST_DEVIATION * np.sqrt(spread)) ** 3  # quantile of chi-squared
-        of_kept = np.repeat(kept, followers.astype(np.int64))
-        left = (rest + DISCOUNT * followers) / size
-        return cls(context[begins][kept], np.log10(left[kept]).astype(np.float32), keys[of_kept], ((n - DISCOUNT) / total)[of_kept].astype(np.float32))
-
-    def refined(self, numbers: np.ndarray, logs: np.ndarray) -> np.ndarray:
-        """log10 probabilities of a block's words after their contexts, from those without (``logs``)."""
-        for keys in runs(numbers):
-            own, at = np.unique(keys, return_inverse=True)
-            context, run = places_in(self.contexts, own >> ID_BITS), places_in(self.runs, own)
-            left = np.where(context >= 0, np.append(self.log_left, 0.0)[context], 0.0)
-            logs = logs + left[at]
-            seen = run[at] >= 0
-            logs[seen] = np.log10(10 ** logs[seen] + self.share[run[at][seen]])
-        return logs
+    found = texts.select("text").mapInArrow(runs, "key long, length int, context long, shorter long, n long")
+    every = found.groupBy("key").agg(*(F.max(c).alias(c) for c in ("length", "context", "shorter")), F.sum("n").alias("n"))
+    return stored(every.where(frequent), "frequent-runs")
+
+
+def fitted(runs: DataFrame, contexts: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs of one length with ``p``, the probability of their last word, and ``gain``, what the run adds to
+    a text's log10 probability; and (context, log_left): the share that each kept context leaves to its suffix.
+
+    ``contexts`` (context, size) tells how often each context occurs; ``shorter`` (shorter, expected, lower) the
+    share and the probability of the last word after the shorter context.
+    """
+    runs = stored(runs.join(contexts, "context").join(shorter, "shorter"), "runs")
+    sums = runs.groupBy("context").agg(
+        F.count("*").alias("followers"),
+        F.max("size").alias("of"),
+        F.greatest(F.max("size") - F.sum("n"), F.lit(0)).alias("rest"),
+        F.greatest(1 - F.sum("expected"), F.lit(1e-9)).alias("rest_expected"),
+        F.sum(F.expr("n * ln(n / size / expected)")).alias("gained"),
+    )
+    ratio = F.expr("2 * (gained + rest * ln(greatest(rest, 1e-9) / of / rest_expected))")
+    quantile = F.expr(f"followers * power(1 - 2 / (9 * followers) + {LEAST_DEVIATION} * sqrt(2 / (9 * followers)), 3)")  # of chi-squared
+    left = sums.where(ratio > quantile).select("context", F.expr(f"(rest + {DISCOUNT} * followers) / of").alias("left"))
+    known = runs.join(left, "context", "left").withColumn("p", F.expr(f"CASE WHEN left IS NULL THEN lower ELSE (n - {DISCOUNT}) / size + left * lower END"))
+    return known.withColumn("gain", F.expr("CASE WHEN left IS NULL THEN 0 ELSE log10(p / (left * lower)) END")), left.select("context", F.log10("left").alias("log_left"))
+
+
+def word_tree(texts: DataFrame, words: DataFrame, n_texts: int, total: int, mass: int) -> DataFrame:
+    """(key, n, of_word, weight) of all words and of the runs that matter, of which ``n`` were counted.
+
+    Each place of a text is the context of exactly one next word. What a context leaves to its suffix is
+    therefore part of the context's own weight, and a text's score is the sum of the weights in it.
+    """
+    ends = texts.sparkSession.createDataFrame([(END, n_texts)], "key long, n long")
+    every = words.union(ends)
+    runs = frequent_runs(texts, words)
+    lower = (F.col("n") + F.when(F.col("key") == END, 1).otherwise(0)) / float(mass)
+    pairs, after_word = fitted(
+        runs.where("length = 2"),
+        every.select(F.col("key").alias("context"), F.col("n").alias("size")),
+        every.select(F.col("key").alias("shorter"), (F.col("n") / float(max(1, total))).alias("expected"), lower.alias("lower")),
+    )
+    pairs = stored(pairs.select("key", "n", "size", "p", "gain"), "pairs")
+    triples, after_pair = fitted(
+        runs.where("length = 3"),
+        pairs.select(F.col("key").alias("context"), F.col("n").alias("size")),
+        pairs.select(F.col("key").alias("shorter"), (F.col("n") / F.col("size")).alias("expected"), F.col("p").alias("lower")),
+    )
+    weight = lambda gain: (gain + F.coalesce("log_left", F.lit(0.0))).alias("weight")
+    of_words = every.join(after_word.withColumnRenamed("context", "key"), "key", "left").select("key", "n", F.lit(True).alias("of_word"), weight(F.lit(0.0)))
+    of_pairs = pairs.join(after_pair.withColumnRenamed("context", "key"), "key", "left").select("key", "n", F.lit(False), weight(F.col("gain")))
+    of_runs = of_pairs.union(triples.select("key", "n", F.lit(False), "gain")).where("weight != 0")
+    return stored(of_words.union(of_runs), "word-tree")
 
 
 def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
@@ -281,20 +321,24 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
     distinct, total = words.agg(F.count("*"), F.sum("n")).first()
     total = (total or 0) + n_texts
     scale = np.log10(total + 0.1 * (distinct + (n_texts > 0) + 1))
-    head = words.where(F.col("n") >= max(1.0, HEAD_SHARE * total)).toArrow().sort_by("key")
-    known, times = np.asarray(head["key"]), np.asarray(head["n"])
     #: Each distinct word counts once for words never seen, which are spelled.
     mass = total + distinct + 2
     log_unseen = float(np.log10((distinct + 1) / mass))
-    log_words = np.log10(np.concatenate([[n_texts + 1], times]) / mass)
+    tree = word_tree(learn, words, n_texts, total, mass)
+    of_end = tree.where(F.col("key") == END).first().weight + float(np.log10((n_texts + 1) / mass))
+    head = tree.where(F.col("of_word") & (F.col("key") != END) & (F.col("n") >= HEAD_SHARE * total)).select("key", "n", "weight").toArrow().sort_by("key")
+    often = F.col("n") >= RUN_SHARE * total
+    runs = tree.where(~F.col("of_word"))
+    sent_runs = runs.where(often).select("key", "weight").toArrow().sort_by("key")
     of_bytes = np.zeros(256)
     for key, n in counts.where(F.col("kind") == BYTE).select("key", "n").collect():
         of_bytes[key] = n
-    tree = WordTree.fitted(*frequent_runs(learn, known, max(1.0, RUN_SHARE * total)), np.concatenate([[n_texts], times]))
-    sent = spark.sparkContext.broadcast((known, times, log_words, tree, SpellingTree.fitted(kept_contexts(counts), of_bytes)))
+    arrays = [np.asarray(t[c]) for t, c in ((head, "key"), (head, "n"), (head, "weight"), (sent_runs, "key"), (sent_runs, "weight"))]
+    sent = spark.sparkContext.broadcast((*arrays, key_filter(runs.where(~often)), SpellingTree.fitted(kept_contexts(counts), of_bytes)))
 
     def run(batches):
-        known, times, log_words, tree, spelling = sent.value
+        known, times, weights, run_keys, run_weights, others, spelling = sent.value
+        log_words, run_weights = np.append(np.log10(times / mass) + weights, 0.0), np.append(run_weights, 0.0)
         for rows, texts in text_blocks(batches, RUN_BLOCK_BYTES):
             table = word_table(texts, SPACED)
             hashes = word_hashes(table.words)
@@ -303,28 +347,36 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
             logs = np.where(found, np.log10(np.append(times, 0)[at] + 0.1), 0.0)
             of_text = np.repeat(np.arange(len(texts)), np.diff(table.first))
             base = np.bincount(of_text, logs[table.codes], minlength=len(texts)).astype(float)
-            #: What words that were not sent have by themselves is added when their counts are joined.
-            alone, spelled = np.where(found, log_words[at + 1], 0.0), np.zeros(len(found))
+            #: Words and runs that were not sent are listed, and their weights joined.
+            score = np.bincount(of_text, log_words[at][table.codes], minlength=len(texts)) + of_end
+            spelled = np.zeros(len(found), np.float32)
             spelled[~found] = spelling.spelled(table.words.filter(pa.array(~found)).to_pylist())
-            each = tree.refined(numbered(table, hashes, known), np.insert(alone[table.codes], table.first[1:], log_words[0]))
-            score = np.add.reduceat(each, table.first[:-1] + np.arange(len(texts)))
+            rare = np.flatnonzero(~found[table.codes])
+            listed = [(of_text[rare], hashes[table.codes[rare]], spelled[table.codes[rare]])]
+            places, of_place = Places.of(table, hashes), np.repeat(np.arange(len(texts)), np.diff(table.first) + 1)
+            for keys, held in ((places.pair, None), (places.triple, places.inside)):
+                keys, owner = (keys, of_place) if held is None else (keys[held], of_place[held])
+                place = places_in(run_keys, keys)
+                score += np.bincount(owner, run_weights[place], minlength=len(texts))
+                left = np.flatnonzero(place < 0)
+                left = left[may_hold(others, keys[left])]
+                listed.append((owner[left], keys[left], np.full(len(left), np.nan, np.float32)))
+            owner, keys, spellings = map(np.concatenate, zip(*listed))
+            order = np.argsort(owner, kind="stable")
+            firsts = np.searchsorted(owner[order], np.arange(len(texts) + 1)).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(firsts, pa.array(v[order])) for v in (keys, spellings))
             n_found = np.bincount(of_text, found[table.codes], minlength=len(texts)).astype(np.int64)
-            rare = ~found[table.codes]
-            pairs, n = np.unique(of_text[rare] * np.int64(len(hashes) or 1) + table.codes[rare], return_counts=True)
-            firsts = np.searchsorted(pairs, np.arange(len(texts) + 1) * np.int64(len(hashes) or 1)).astype(np.int32)
-            word = pairs % (len(hashes) or 1)
-            lists = (pa.ListArray.from_arrays(firsts, pa.array(v)) for v in (hashes[word], n.astype(np.int64), spelled[word].astype(np.float32)))
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(table.first).astype(np.int64) + 1), pa.array(n_found), pa.array(base, pa.float64()), pa.array(score, pa.float64()), *lists], ["doc_id", "n_tokens", "head_known", "head_log", "head_score", "rare", "rare_n", "spelled"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(table.first).astype(np.int64) + 1), pa.array(n_found), pa.array(base), pa.array(score), *lists], ["doc_id", "n_tokens", "head_known", "head_log", "head_score", "rare", "spelled"])
 
     kept = docs.select("doc_id", "text")
-    scored = stored(kept.mapInArrow(run, with_id(docs, "n_tokens long, head_known long, head_log double, head_score double, rare array<long>, rare_n array<long>, spelled array<float>")).withColumn("row_id", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row_id", F.explode(F.arrays_zip("rare", "rare_n", "spelled")).alias("w")).select("row_id", F.col("w.rare").alias("key"), F.col("w.rare_n").alias("times"), F.col("w.spelled").alias("spelled"))
-    seen = F.coalesce("n", F.lit(0))
-    alone = F.when(seen > 0, F.log10(seen / F.lit(float(mass)))).otherwise(F.lit(log_unseen) + F.col("spelled"))
-    tail = rare.join(words, "key", "left").groupBy("row_id").agg(
-        F.sum(F.col("times") * F.log10(seen + F.lit(0.1))).alias("tail_log"),
-        F.sum(F.col("times") * alone).alias("tail_score"),
-        F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("tail_known"),
+    scored = stored(kept.mapInArrow(run, with_id(docs, "n_tokens long, head_known long, head_log double, head_score double, rare array<long>, spelled array<float>")).withColumn("row_id", F.monotonically_increasing_id()), "scored")
+    rare = scored.select("row_id", F.explode(F.arrays_zip("rare", "spelled")).alias("w")).select("row_id", F.col("w.rare").alias("key"), F.col("w.spelled").alias("spelled"))
+    is_word, seen = ~F.isnan("spelled"), F.coalesce("n", F.lit(0))
+    alone = F.when(~is_word, 0.0).when(seen > 0, F.log10(seen / F.lit(float(mass)))).otherwise(F.lit(log_unseen) + F.col("spelled"))
+    tail = rare.join(tree.select("key", "n", "weight"), "key", "left").groupBy("row_id").agg(
+        F.sum(F.when(is_word, F.log10(seen + F.lit(0.1))).otherwise(0.0)).alias("tail_log"),
+        F.sum(alone + F.coalesce("weight", F.lit(0.0))).alias("tail_score"),
+        F.sum(F.when(is_word & (seen > 0), 1).otherwise(0)).alias("tail_known"),
     )
     end_log = float(np.log10(n_texts + 0.1))
     return scored.join(tail, "row_id", "left").select(

@@ -186,16 +186,26 @@ def test_word_frequencies_and_suffix_tree(documents, odd_texts):
     assert nothing.n_known == 0 and nothing.train_tokens == 0 and nothing.score < 0
 
 
-def test_rare_words_are_known_at_every_corpus_size(documents, odd_texts, monkeypatch):
-    learn, scored = documents([*odd_texts, "the cat sat on the mat", "the dog sat"] * 2), documents([*odd_texts, "the cat sat", "the zqx sat"])
-    monkeypatch.setattr(suffix_tree, "RUN_SHARE", 1.0)
+def test_scores_do_not_depend_on_what_is_sent_to_tasks(documents, odd_texts, monkeypatch):
+    learn, scored = documents([*odd_texts, "the cat sat on the mat", "the dog sat"] * 6), documents([*odd_texts, "the cat sat", "the zqx sat"])
     found = []
     for share in (suffix_tree.HEAD_SHARE, 1.0):
         monkeypatch.setattr(suffix_tree, "HEAD_SHARE", share)
+        monkeypatch.setattr(suffix_tree, "RUN_SHARE", share)
         found.append({r.doc_id: (r.n_known, r.base_score, r.score) for r in suffix_tree.score_texts(scored, learn).collect()})
     assert all(found[0][i] == pytest.approx(found[1][i], rel=1e-6) for i in found[0])
 
 
+def test_a_phrase_stays_known_as_the_corpus_grows(documents):
+    rng = np.random.default_rng(2)
+    phrase = ["amber kettle hums"] * 6 + ["amber", "kettle", "hums"] * 20
+    other = [" ".join(f"w{i}" for i in rng.integers(0, 5000, 400)) for _ in range(2000)]
+    scored = documents(["amber kettle hums", "hums amber kettle"])
+    for learn in (phrase, phrase + other):
+        score = {r.doc_id: r.score for r in suffix_tree.score_texts(scored, documents(learn)).collect()}
+        assert score[0] > score[1] + 0.5
+
+
 def test_next_classes_sum_to_one(documents):
     counts = suffix_tree.corpus_counts(documents(["abab abab cdcd", "abba"] * 50))
     tree = suffix_tree.SpellingTree.fitted(suffix_tree.kept_contexts(counts), np.ones(256))
@@ -210,12 +220,59 @@ def test_words_are_scored_from_the_longest_kept_context(documents):
     assert score[4] == pytest.approx(log10(20 / 240), abs=0.05)
 
 
-def test_next_words_sum_to_one():
-    numbers = np.array([1, 2, 3, 0, 1, 2, 1, 0, 2, 3, 1, 0, 3, 3, 0] * 30)
-    word_n = np.bincount(numbers)
-    keys, n = np.unique(np.concatenate([k[k >= 0] for k in suffix_tree.runs(numbers)]), return_counts=True)
-    tree, alone = suffix_tree.WordTree.fitted(keys, n, word_n), np.log10(word_n / word_n.sum())
-    assert len(tree.contexts) > 3
-    for before in ([1, 2], [2, 3], [0, 1], [3, 1]):
-        logs = [tree.refined(np.array([*before, w]), alone[[*before, w]])[2] for w in range(4)]
-        assert (10 ** np.array(logs)).sum() == pytest.approx(1, abs=1e-5)
+def plain_next_words(learn):
+    """(words, p): p(context, word) by the definition of the tree, from dictionaries."""
+    runs = [Counter(), Counter(), Counter()]
+    for text in learn:
+        own = ["", *words(SPACED, text), ""]
+        runs[0].update(own[1:])
+        runs[1].update(zip(own, own[1:]))
+        runs[2].update(zip(own, own[1:], own[2:]))
+    one, two, three = runs
+    total, mass = sum(one.values()), sum(one.values()) + len(one) + 1
+    size = lambda context: one[context[0]] if len(context) == 1 else two[context]
+    followers = {}
+    for run, n in [*two.items(), *three.items()]:
+        if n >= suffix_tree.LEAST_COUNT:
+            followers.setdefault(run[:-1], {})[run[-1]] = n
+    kept = {}
+    for context, nexts in followers.items():
+        of, k = size(context), len(nexts)
+        expected = {w: one[w] / total if len(context) == 1 else two[context[1], w] / one[context[1]] for w in nexts}
+        rest = of - sum(nexts.values())
+        gained = sum(n * np.log(n / of / expected[w]) for w, n in nexts.items()) + (rest * np.log(rest / of / max(1e-9, 1 - sum(expected.values()))) if rest else 0)
+        if 2 * gained > k * (1 - 2 / (9 * k) + suffix_tree.LEAST_DEVIATION * (2 / (9 * k)) ** 0.5) ** 3:
+            kept[context] = (rest + suffix_tree.DISCOUNT * k) / of
+
+    def p(context, word):
+        if not context:
+            return (one[word] + (word == "")) / mass
+        inner = p(context[1:], word)
+        if context not in kept:
+            return inner
+        n = followers[context].get(word, 0)
+        return max(0, n - suffix_tree.DISCOUNT) / size(context) + kept[context] * inner
+
+    return list(one), p, kept
+
+
+def test_word_tree_matches_a_plain_version(documents):
+    rng = np.random.default_rng(4)
+    letters = list("abcdefgh")
+    after = {(v, w): rng.choice(letters) for v in letters for w in letters}
+
+    def text():
+        own = list(rng.choice(letters, 2))
+        while rng.random() < 0.9:
+            own.append(after[own[-2], own[-1]] if rng.random() < 0.7 else rng.choice(letters))
+        return " ".join(own)
+
+    learn, scored = [text() for _ in range(400)] + ["", "a a"], [text() for _ in range(60)] + ["", None, "h g f e d c b a"]
+    every, p, kept = plain_next_words(learn)
+    assert {len(c) for c in kept} == {1, 2}
+    # Words never seen have the same small share everywhere, scaled by what each context leaves.
+    assert all(0.9 < sum(p(c, w) for w in every) <= 1 + 1e-9 for c in kept)
+    for r in suffix_tree.score_texts(documents(scored), documents(learn)).collect():
+        own = ["", *words(SPACED, scored[r.doc_id]), ""]
+        plain = sum(log10(p(tuple(own[max(0, i - 2) : i]), own[i])) for i in range(1, len(own)))
+        assert r.score == pytest.approx(plain, rel=1e-5)
