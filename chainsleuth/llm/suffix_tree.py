@@ -39,8 +39,10 @@ LEAST_DEVIATION = 3.09
 #: Bytes of text whose places are looked at together; each takes some ten numbers a word.
 RUN_BLOCK_BYTES = 2 << 20
 
-#: Filters of keys have 64 times 2 ** FILTER_BITS bits. A fuller filter lets more keys pass, which only costs time.
-FILTER_BITS = 22
+#: Filters hold a bit for the first 28 bits of keys. A fuller filter lets more keys pass, which only costs time.
+FILTER_BITS = 28
+#: To fill one, keys are counted by their first 32 bits, in so many parts.
+PARTS = 256
 #: Stands for the end of a text, and before its first word for the start; and what keys of runs are multiplied by.
 END, MIX = 0x1B873593CC9E2D51, 0x2545F4914F6CDD1D
 
@@ -180,17 +182,56 @@ def places_in(known: np.ndarray, keys: np.ndarray, absent: int = -1) -> np.ndarr
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """A bit for each value of the column ``key``, in words of 64 bits."""
-    slots = keys.groupBy(F.expr(f"shiftrightunsigned(key, {64 - FILTER_BITS})").alias("slot"))
-    found = slots.agg(F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS INT)))").alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS, np.int64)
+    """The filter of the column ``key``, in words of 64 bits."""
+    slots = keys.groupBy(F.expr(f"shiftrightunsigned(key, {70 - FILTER_BITS})").alias("slot"))
+    found = slots.agg(F.expr(f"bit_or(shiftleft(1L, CAST(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 AS INT)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
     bits[np.asarray(found["slot"])] = np.asarray(found["bits"])
     return bits
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for keys that are surely not in the filter."""
-    return bits[keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)] >> (keys & 63) & 1 == 1
+    first = (keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).view(np.int64)
+    return bits[first >> 6] >> (first & 63) & 1 == 1
+
+
+def packed_parts(keys: np.ndarray) -> list[bytes]:
+    """The keys' first 32 bits in PARTS ranges: sorted, as distances, whose bytes are grouped by place to compress
+    well. A key counts LEAST_COUNT times at most."""
+    own, n = np.unique((keys.view(np.uint64) >> np.uint64(32)).astype(np.uint32), return_counts=True)
+    own = np.repeat(own, np.minimum(n, LEAST_COUNT))
+    ends = np.searchsorted(own, np.arange(1, PARTS, dtype=np.uint32) * np.uint32((1 << 32) // PARTS))
+    return [np.diff(part, prepend=np.uint32(i * ((1 << 32) // PARTS))).view(np.uint8).reshape(-1, 4).T.tobytes() for i, part in enumerate(np.split(own, ends))]
+
+
+def repeated_filter(packed: DataFrame) -> np.ndarray:
+    """The filter of all keys that occur LEAST_COUNT times in ``packed`` (part, keys). A task counts one part at
+    a time, in memory that does not depend on the number of keys."""
+
+    def bits(part, counts):
+        held = (counts >= LEAST_COUNT).reshape(-1, 1 << 32 - FILTER_BITS).any(axis=1)
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(held, bitorder="little").tobytes()], pa.binary())], ["part", "bits"])
+
+    def run(batches):
+        part, counts = None, None
+        for batch in batches:
+            for own, keys in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if own != part:
+                    if part is not None:
+                        yield bits(part, counts)
+                    part, counts = own, np.zeros((1 << 32) // PARTS, np.uint8)
+                steps = np.ascontiguousarray(np.frombuffer(keys.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+                slots, n = np.unique(np.cumsum(steps, dtype=np.uint32), return_counts=True)
+                counts[slots] = np.minimum(counts[slots] + n, LEAST_COUNT)
+        if part is not None:
+            yield bits(part, counts)
+
+    found = packed.repartition("part").sortWithinPartitions("part").mapInArrow(run, "part int, bits binary").toArrow()
+    every = np.zeros((PARTS, (1 << FILTER_BITS - 3) // PARTS), np.uint8)
+    for part, own in zip(found["part"].to_pylist(), found["bits"]):
+        every[part] = np.frombuffer(own.as_buffer(), np.uint8)
+    return every.ravel().view(np.int64)
 
 
 def followed(run: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -222,32 +263,30 @@ class Places:
 def frequent_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
     """(key, length, context, shorter, n) of all runs of two and three words that occur LEAST_COUNT times.
 
-    ``context`` is the key of the run without its last word, ``shorter`` that without its first. No run is
-    more frequent than the runs inside it. So runs of two are counted where both words are frequent, and runs
-    of three where both of their pairs are.
+    ``context`` is the key of the run without its last word, ``shorter`` that without its first. A filter made
+    beforehand leaves out nearly all other runs, so that few are shuffled with their parts.
     """
     spark, frequent = texts.sparkSession, F.col("n") >= LEAST_COUNT
     of_words = spark.sparkContext.broadcast(key_filter(words.where(frequent)))
 
-    def pairs(batches):
+    def packed(batches):
         for _, block in text_blocks(batches, RUN_BLOCK_BYTES):
             table = word_table(block, SPACED)
             hashes = word_hashes(table.words)
             at = Places.of(table, hashes)
             known = np.insert(may_hold(of_words.value, hashes)[table.codes], table.first[1:], True)
-            keys, n = np.unique(at.pair[known & np.concatenate([[True], known[:-1]])], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
+            two = known & np.concatenate([[True], known[:-1]])
+            three = two & np.concatenate([[False], two[:-1]]) & at.inside
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(packed_parts(np.concatenate([at.pair[two], at.triple[three]])), pa.binary())], ["part", "keys"])
 
-    counted = texts.select("text").mapInArrow(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    of_pairs = spark.sparkContext.broadcast(key_filter(counted.where(frequent)))
+    of_runs = spark.sparkContext.broadcast(repeated_filter(texts.select("text").mapInArrow(packed, "part int, keys binary")))
 
     def runs(batches):
         for _, block in text_blocks(batches, RUN_BLOCK_BYTES):
             table = word_table(block, SPACED)
             at = Places.of(table, word_hashes(table.words))
-            known = may_hold(of_pairs.value, at.pair)
-            both = known & np.concatenate([[False], known[:-1]]) & at.inside
-            for length, held, key, context, shorter in ((2, known, at.pair, at.before, at.word), (3, both, at.triple, at.pair_before, at.pair)):
+            two, three = may_hold(of_runs.value, at.pair), may_hold(of_runs.value, at.triple) & at.inside
+            for length, held, key, context, shorter in ((2, two, at.pair, at.before, at.word), (3, three, at.triple, at.pair_before, at.pair)):
                 own, first, n = np.unique(key[held], return_index=True, return_counts=True)
                 columns = own, np.full(len(own), length, np.int32), context[held][first], shorter[held][first], n.astype(np.int64)
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "length", "context", "shorter", "n"])
@@ -264,7 +303,7 @@ def fitted(runs: DataFrame, contexts: DataFrame, shorter: DataFrame) -> tuple[Da
     ``contexts`` (context, size) tells how often each context occurs; ``shorter`` (shorter, expected, lower) the
     share and the probability of the last word after the shorter context.
     """
-    runs = stored(runs.join(contexts, "context").join(shorter, "shorter"), "runs")
+    runs = runs.join(contexts, "context").join(shorter, "shorter").drop("shorter")
     sums = runs.groupBy("context").agg(
         F.count("*").alias("followers"),
         F.max("size").alias("of"),
