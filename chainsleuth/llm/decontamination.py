@@ -20,6 +20,9 @@ from chainsleuth.llm.graph import stored
 WINDOW = 10
 #: Passages looked up in one pass over the index; more are handled in further passes.
 PASSAGES = 200_000
+#: The index is written in groups of about so many bytes. An entry holds megabytes, so that limits on the number of rows
+#: would let a task gather a whole partition.
+GROUP_BYTES = 16 << 20
 
 MATCHES = "array<struct<item_id:{id}, start:int, words:int, exact:boolean>>"
 
@@ -38,7 +41,9 @@ def build_index(docs: DataFrame) -> DataFrame:
             lists = [rows.column(0), pa.array(table.first.astype(np.int32)), table.words, pa.array(begins.astype(np.int32)), pa.array(places)]
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists], ["ids", "first", "words", "begins", "places"])
 
-    return stored(kept.mapInArrow(run, f"ids array<{id_type}>, first array<int>, words array<binary>, begins array<int>, places array<int>").withColumn("block", F.monotonically_increasing_id()), "positional-index")
+    blocks = kept.mapInArrow(run, f"ids array<{id_type}>, first array<int>, words array<binary>, begins array<int>, places array<int>")
+    by_size = {"parquet.block.size": str(GROUP_BYTES), "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "positional-index", by_size)
 
 
 def passages(items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -115,8 +120,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop:
     ``slop``, passages whose words each stand within that many places of their own are listed too,
     with exact = false. A null text has no words, an item without words has no passages.
     """
-    index = build_index(docs)
     spark, id_type = docs.sparkSession, items.schema["item_id"].dataType.simpleString()
+    index = build_index(docs)
     wanted = stored(passages(items, window), "passages")
     parts = max(1, -(-wanted.count() // PASSAGES))
     kind = MATCHES.format(id=id_type)

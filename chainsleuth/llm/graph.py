@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from chainsleuth.session import fresh_path
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back: later stages neither recompute it
-    nor depend on the executors that made it."""
+def stored(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
+    """``df`` written once to the shared folder, with ``options`` of the writer, and read back: later
+    stages neither recompute it nor depend on the executors that made it."""
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

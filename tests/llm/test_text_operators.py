@@ -1,8 +1,10 @@
 import re
 from collections import Counter
 from math import log10
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -276,3 +278,12 @@ def test_word_tree_matches_a_plain_version(documents):
         own = ["", *words(SPACED, scored[r.doc_id]), ""]
         plain = sum(log10(p(tuple(own[max(0, i - 2) : i]), own[i])) for i in range(1, len(own)))
         assert r.score == pytest.approx(plain, rel=1e-5)
+
+
+def test_index_of_a_large_partition_is_written_in_small_groups(spark):
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(500_000)), lambda x: (x * 7 + F.col("doc_id")).cast("string")), " ")
+    index = decontamination.build_index(spark.range(0, 12, 1, 1).toDF("doc_id").withColumn("text", words))
+    (file,) = (urlparse(f).path for f in index.inputFiles())
+    written = pq.ParquetFile(file).metadata
+    assert index.count() == 12
+    assert max(written.row_group(i).total_byte_size for i in range(written.num_row_groups)) < 2 * decontamination.GROUP_BYTES
