@@ -20,8 +20,8 @@ from chainsleuth.llm.graph import stored
 WINDOW = 10
 #: Passages looked up in one pass over the index; more are handled in further passes.
 PASSAGES = 200_000
-#: The index is written in groups of about so many bytes. An entry holds megabytes, so that limits on the number of rows
-#: would let a task gather a whole partition.
+#: The index is written in groups of about so many bytes, and sent to Python workers in batches of that size. An entry
+#: holds megabytes, so that limits on the number of rows would let a task gather a whole partition.
 GROUP_BYTES = 16 << 20
 
 MATCHES = "array<struct<item_id:{id}, start:int, words:int, exact:boolean>>"
@@ -121,6 +121,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop:
     with exact = false. A null text has no words, an item without words has no passages.
     """
     spark, id_type = docs.sparkSession, items.schema["item_id"].dataType.simpleString()
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(GROUP_BYTES))
     index = build_index(docs)
     wanted = stored(passages(items, window), "passages")
     parts = max(1, -(-wanted.count() // PASSAGES))
