@@ -13,7 +13,7 @@ def deployed_so_far(calls: DataFrame, made: DataFrame) -> DataFrame:
     deployments = made.where(F.col("deployer_address").isNotNull()).select(F.col("deployer_address").alias("from_address"), TS, F.lit(1).cast("bigint").alias("_made"))
     senders = deployments.select("from_address").distinct()
     points = calls.join(senders, "from_address", "left_semi").select("from_address", TS, F.lit(0).cast("bigint").alias("_made"))
-    return running_aggregate(deployments.unionByName(points), ["from_address"], sums=[("sender_deployed", "_made")], write_points=True)
+    return running_aggregate(deployments.unionByName(points), ["from_address"], sums=[("sender_deployed", "_made")])
 
 
 def fresh_contract_features(txs: DataFrame, creations: DataFrame, traces: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from chainsleuth.operators import history
 from chainsleuth.plans import extraction as ex
 from chainsleuth.plans import extraction_sql as q
 from comparing import assert_same_rows, data_root, duck
@@ -70,3 +72,13 @@ def test_approx_callers_within_bounds(spark, sf001):
             assert abs(r.approx_callers - r.exact) <= 0.05 * r.exact
         else:
             assert abs(r.approx_callers - r.exact) <= 5
+
+
+def test_packed_text_is_short_and_comes_back_unchanged(spark):
+    # Made up: an address, a hash, and texts that only look like one.
+    texts = ["0x" + "0a" * 20, "0x" + "f1" * 32, "0x" + "0A" * 20, "0x" + "0a" * 20 + "\n", "\0" * 20, "", "é", None]
+    rows = spark.createDataFrame([(t, t) for t in texts], "text string, kept string").withColumn("text", history.packed("text"))
+    got = rows.select("kept", F.length("text").alias("n"), history.unpacked("text")).collect()
+    assert [r.text for r in got] == [r.kept for r in got] == texts
+    assert [r.n for r in got[:2]] == [20, 32]
+    assert rows.select("text").distinct().count() == len(texts)
