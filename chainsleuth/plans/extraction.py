@@ -53,8 +53,7 @@ def rank_slice(spark: SparkSession, data_dir: str, incident_id: int | None = Non
 def _sample_and_history(spark, data_dir, incident_id):
     t, s = _scope(spark, data_dir, incident_id)
     sample = ft.materialize(sc.recent_transactions(t.chain_txs, sc.victim_trace_hits(t.call_traces, s), s))
-    hist_rows = sc.distinct_txs(t.chain_txs.where(F.col("block_timestamp") <= F.lit(s.end)))
-    hist = history.history_features(hist_rows, ft.sample_points(sample), restrict_to_points=True)
+    hist = history.history_features(t.chain_txs.where(F.col("block_timestamp") <= F.lit(s.end)), ft.sample_points(sample))
     return t, s, sample, hist.withColumnRenamed("hash", "transaction_hash")
 
 

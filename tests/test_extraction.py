@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from chainsleuth.functions.columns import packed, unpacked
 from chainsleuth.operators import history
 from chainsleuth.plans import extraction as ex
 from chainsleuth.plans import extraction_sql as q
@@ -77,8 +78,18 @@ def test_approx_callers_within_bounds(spark, sf001):
 def test_packed_text_is_short_and_comes_back_unchanged(spark):
     # Made up: an address, a hash, and texts that only look like one.
     texts = ["0x" + "0a" * 20, "0x" + "f1" * 32, "0x" + "0A" * 20, "0x" + "0a" * 20 + "\n", "\0" * 20, "", "é", None]
-    rows = spark.createDataFrame([(t, t) for t in texts], "text string, kept string").withColumn("text", history.packed("text"))
-    got = rows.select("kept", F.length("text").alias("n"), history.unpacked("text")).collect()
+    rows = spark.createDataFrame([(t, t) for t in texts], "text string, kept string").withColumn("text", packed("text"))
+    got = rows.select("kept", F.length("text").alias("n"), unpacked("text")).collect()
     assert [r.text for r in got] == [r.kept for r in got] == texts
     assert [r.n for r in got[:2]] == [20, 32]
     assert rows.select("text").distinct().count() == len(texts)
+
+
+def test_history_of_points_counts_copies_and_self_transfers_once(spark):
+    # Made up: b calls a twice and itself once; c is nobody's concern.
+    rows = [("t1", "b", "a", 1), ("t1", "b", "a", 1), ("t2", "b", "b", 2), ("t3", "b", "a", 3), ("t4", "c", "d", 3)]
+    txs = spark.createDataFrame(rows, "hash string, from_address string, to_address string, block_number long").withColumn("block_timestamp", F.timestamp_seconds(F.col("block_number") * 86400))
+    (got,) = history.history_features(txs, txs.where("hash = 't3'")).collect()
+    assert (got.hash, got.contract_tx_count, got.sender_tx_count, got.sender_main_active_days) == ("t3", 2, 3, 3)
+    assert (got.distinct_contract_sender_called, got.sender_tx_count_call_contract, got.sender_days_call_contract) == (2, 2, 2)
+    assert {r.hash: r.sender_tx_count for r in history.history_features(txs).collect()} == {"t1": 1, "t2": 2, "t3": 3, "t4": 1}
