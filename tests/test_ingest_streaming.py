@@ -195,3 +195,19 @@ def test_stream_running_history_late_rows_and_restart(spark, odd):
 def test_stream_running_history_matches_sql(spark, sf001):
     got = sp.stream_running_history(spark, sf001, _tmp())
     assert_same_rows(got, duck(sf001, q.STREAM_RUNNING_HISTORY_SQL), got.columns)
+
+
+def test_stream_ingest_txs_writes_few_files_a_day(spark):
+    # Made-up transactions, 200 on each of three days.
+    base, at = _tmp(), "timestamp'2022-01-01' + make_interval(0, 0, 0, CAST(id % 3 AS INT))"
+    row = {"hash": "'0x' || lpad(lower(hex(id)), 64, '0')", "from_address": "'0x' || repeat('a', 40)", "block_timestamp": at}
+    cells = [F.expr(row.get(f.name, "NULL" if f.name == "to_address" else "1")).cast(f.dataType).alias(f.name) for f in CHAIN_TXS]
+    spark.range(600).select(*cells).write.parquet(f"{base}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        jobs.valid_txs_stream(spark, f"{base}/in", f"{base}/out")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    written = spark.read.parquet(f"{base}/out/table")
+    assert written.count() == 600 and len(written.inputFiles()) <= 3 * jobs.DAY_PARTS
