@@ -8,7 +8,7 @@ A listing is compared through its set of five-line shingles. Everything runs as
   shingle sets are first collapsed into one class (sha-256 fingerprint), so heavy copying does
   not multiply candidate work; candidates of distinct classes come from prefix filtering (each
   class indexes only its rarest shingles, enough that any pair above the threshold shares one);
-  each candidate is then checked exactly with ``array_intersect``. Class pairs are expanded back
+  each candidate's sets of 64-bit shingle hashes are then compared with ``array_intersect``. Class pairs are expanded back
   to listing pairs at the end.
 * ``minhash_pairs`` is the compact approximate route: minhash signatures computed in SQL, AND-OR
   banding for candidates, and a check on 64-bit shingle hashes.
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from chainsleuth.operators.components import linked_groups
-from chainsleuth.session import shared_dir
+from chainsleuth.operators.features import materialize
 
 SHINGLE_LINES = 5
 DEFAULT_THRESHOLD = 0.8
@@ -65,31 +65,25 @@ def shingle_rows(listings: DataFrame, width: int = SHINGLE_LINES) -> DataFrame:
     )
 
 
-def _classes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _classes(sets: DataFrame, *kept: str) -> tuple[DataFrame, DataFrame]:
     """Collapse listings with identical shingle sets.
 
     Returns (members, reps): members (listing_id, rep) for every listing with shingles, and
-    reps (rep, shingles, size) with one row per distinct set. The fingerprint is a sha-256 of
-    the sorted set, so equal sets share a class and distinct sets practically never do. The
-    class table is used by every later step, so it is checkpointed once to the shared folder.
+    reps (rep, tokens, size, and the columns ``kept``) with one row per distinct set. ``tokens`` are
+    64-bit hashes of the shingles: that two compared listings share one by chance has odds of about
+    1 in 10^13. The fingerprint is a sha-256 of the sorted set, so equal sets share a class and
+    distinct sets practically never do. Every later step reads this table, so it is written once.
     """
-    # No filter may sit above the shingle projection before the checkpoint: the optimizer would
-    # push it down and recompute the shingles inside it. Listings without shingles get a class
-    # of their own (no hot empty class) and are dropped after the checkpoint.
-    digest = F.sha2(F.array_join(F.sort_array("shingles"), "\u0000"), 256)
-    fp = F.when(F.size("shingles") > 0, digest).otherwise(F.concat(F.lit("none:"), F.col("listing_id").cast("string")))
-    # Never null, so no null filter is inferred on the join key either.
-    keyed = sets.select("listing_id", "shingles", F.coalesce(fp, F.lit("")).alias("fp"))
+    # No filter may sit above the shingle projection before it is written: the optimizer would
+    # push it down and recompute the shingles inside it.
+    fp = F.unhex(F.sha2(F.array_join(F.sort_array("shingles"), "\u0000"), 256))
+    tokens = F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s)))
+    keyed = materialize(sets.select("listing_id", fp.alias("fp"), tokens.alias("tokens"), *kept)).where(F.size("tokens") > 0)
     reps = keyed.groupBy("fp").agg(F.min("listing_id").alias("rep"))
-    shared_dir(sets.sparkSession)
-    classed = (
-        keyed.join(reps, "fp").select("listing_id", "rep", "shingles").checkpoint(eager=True)
-        .where(F.size("shingles") > 0)
-    )
-    rep_sets = classed.where(F.col("listing_id") == F.col("rep")).select(
-        "rep", "shingles", F.size("shingles").alias("size")
-    )
-    return classed.select("listing_id", "rep"), rep_sets
+    members = materialize(keyed.select("listing_id", "fp").join(reps, "fp").select("listing_id", "rep"))
+    chosen = members.where("listing_id = rep").select("rep")
+    rep_sets = keyed.withColumnRenamed("listing_id", "rep").join(chosen, "rep", "left_semi")
+    return members, rep_sets.select("rep", "tokens", F.size("tokens").alias("size"), *kept)
 
 
 def _prefix_length(size: F.Column, threshold: float) -> F.Column:
@@ -99,28 +93,34 @@ def _prefix_length(size: F.Column, threshold: float) -> F.Column:
 
 
 def _candidate_class_pairs(rep_sets: DataFrame, threshold: float) -> DataFrame:
-    """Distinct class pairs (rep_a < rep_b) sharing a prefix shingle, with the size filter."""
-    tokens = rep_sets.select("rep", "size", F.explode("shingles").alias("shingle"))
-    freq = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = tokens.join(freq, "shingle")
-    # Rarest shingles first, ties broken by the text: one global order for every class.
-    order = F.row_number().over(Window.partitionBy("rep").orderBy("freq", "shingle"))
-    prefix = ranked.withColumn("pos", order).where(F.col("pos") <= _prefix_length(F.col("size"), threshold))
-    a = prefix.select(F.col("rep").alias("rep_a"), F.col("size").alias("size_a"), "shingle")
-    b = prefix.select(F.col("rep").alias("rep_b"), F.col("size").alias("size_b"), "shingle")
+    """Distinct class pairs (rep_a < rep_b) that share a prefix token and can reach the threshold.
+
+    The first token that two sets share, at places i and j, leaves |x| - i and |y| - j others to
+    share: pairs for which that is too few are dropped before their sets are compared.
+    """
+    tokens = rep_sets.select("rep", "size", F.explode("tokens").alias("token"))
+    # Rarest tokens first, ties broken by value: one global order for every class. Tokens of one class
+    # only come before all others and link nothing, so they are counted but not sorted.
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("freq")).where("freq > 1")
+    own = Window.partitionBy("rep")
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("freq", "token"))
+    prefix = tokens.join(shared, "token").withColumn("pos", place).where(F.col("pos") <= _prefix_length(F.col("size"), threshold))
+    a, b = (prefix.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("rep", "size", "pos"))) for side in "ab")
     t = F.lit(threshold)
+    most = F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b")) + 1
     return (
-        a.join(b, "shingle")
+        a.join(b, "token")
         .where(F.col("rep_a") < F.col("rep_b"))
         .where((F.least("size_a", "size_b") >= t * F.greatest("size_a", "size_b") - F.lit(1e-9)))
+        .where(most >= t / (1 + t) * (F.col("size_a") + F.col("size_b")) - F.lit(1e-6))
         .select("rep_a", "rep_b")
         .distinct()
     )
 
 
 def _verify(cands: DataFrame, rep_sets: DataFrame, threshold: float) -> DataFrame:
-    sa = rep_sets.select(F.col("rep").alias("rep_a"), F.col("shingles").alias("sa"))
-    sb = rep_sets.select(F.col("rep").alias("rep_b"), F.col("shingles").alias("sb"))
+    sa = rep_sets.select(F.col("rep").alias("rep_a"), F.col("tokens").alias("sa"))
+    sb = rep_sets.select(F.col("rep").alias("rep_b"), F.col("tokens").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb")).cast("bigint")
     return (
         cands.join(sa, "rep_a")
@@ -209,16 +209,11 @@ def minhash_pairs(listings: DataFrame, threshold: float = DEFAULT_THRESHOLD, see
     """
     bands, rows = banding(threshold)
     k = bands * rows
-    members, rep_sets = _classes(listing_shingles(listings))
-    hashed = rep_sets.select(
-        "rep",
-        "size",
-        F.transform("shingles", lambda s: F.xxhash64(s)).alias("h"),
-        F.transform(
-            F.sequence(F.lit(0), F.lit(k - 1)),
-            lambda i: F.array_min(F.transform("shingles", lambda s: F.xxhash64(F.lit(seed), i, s))),
-        ).alias("sig"),
+    signature = F.transform(
+        F.sequence(F.lit(0), F.lit(k - 1)),
+        lambda i: F.array_min(F.transform("shingles", lambda s: F.xxhash64(F.lit(seed), i, s))),
     )
+    members, hashed = _classes(listing_shingles(listings).withColumn("sig", signature), "sig")
     keys = hashed.select(
         "rep",
         F.posexplode(
@@ -231,8 +226,8 @@ def minhash_pairs(listings: DataFrame, threshold: float = DEFAULT_THRESHOLD, see
     ka = keys.select(F.col("rep").alias("rep_a"), "band", "key")
     kb = keys.select(F.col("rep").alias("rep_b"), "band", "key")
     cands = ka.join(kb, ["band", "key"]).where(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
-    ha = hashed.select(F.col("rep").alias("rep_a"), F.array_distinct("h").alias("ha"))
-    hb = hashed.select(F.col("rep").alias("rep_b"), F.array_distinct("h").alias("hb"))
+    ha = hashed.select(F.col("rep").alias("rep_a"), F.col("tokens").alias("ha"))
+    hb = hashed.select(F.col("rep").alias("rep_b"), F.col("tokens").alias("hb"))
     inter = F.size(F.array_intersect("ha", "hb"))
     est = inter / (F.size("ha") + F.size("hb") - inter)
     class_pairs = (
@@ -240,7 +235,7 @@ def minhash_pairs(listings: DataFrame, threshold: float = DEFAULT_THRESHOLD, see
         .select("rep_a", "rep_b", est.cast("double").alias("est_jaccard"))
         .where(F.col("est_jaccard") >= F.lit(threshold))
     )
-    return _expand(class_pairs, members, rep_sets.select("rep", "size"), ["est_jaccard"])
+    return _expand(class_pairs, members, hashed.select("rep", "size"), ["est_jaccard"])
 
 
 _RATIO_SCHEMA = T.StructType([

@@ -158,3 +158,13 @@ def test_families_follow_chains_of_links(spark, sf001, built):
     want = components(files.listing_id.tolist(), _brute_pairs(_sets(files), 0.8))
     assert dict(zip(table.listing_id, table.family_id)) == want
     assert (table.family_size == table.family_id.map(table.family_id.value_counts())).all()
+
+
+def test_classes_that_cannot_reach_the_threshold_are_not_compared(spark):
+    # Made-up listings: 1 and 2 share only a passage that their prefixes hold, 3 is a near copy of 1.
+    own = lambda name: "\n".join(f"{name}{i}" for i in range(60))
+    passage = "\n".join(f"COMMON{i}" for i in range(8))
+    rows = [(1, f"{own('A')}\n{passage}"), (2, f"{own('B')}\n{passage}"), (3, f"{own('A')}\n{passage}\nSTOP")]
+    _, reps = sim._classes(sim.listing_shingles(spark.createDataFrame(rows, "listing_id bigint, opcodes string")))
+    assert [tuple(r) for r in sim._candidate_class_pairs(reps, 0.8).collect()] == [(1, 3)]
+    assert dict(reps.dtypes)["tokens"] == "array<bigint>"
