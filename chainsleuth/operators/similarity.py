@@ -41,6 +41,11 @@ def listing_lines(listings: DataFrame) -> DataFrame:
     return listings.select("listing_id", F.filter(cleaned, lambda x: x != F.lit("")).alias("lines"))
 
 
+def hashed_lines(listings: DataFrame) -> DataFrame:
+    """(listing_id, lines) like ``listing_lines``, with a 64-bit hash for each line."""
+    return listing_lines(listings).select("listing_id", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"))
+
+
 def listing_shingles(listings: DataFrame, width: int = SHINGLE_LINES) -> DataFrame:
     """(listing_id, n_lines, shingles): the distinct runs of ``width`` lines, joined with LF.
 
@@ -257,9 +262,10 @@ def sequence_ratio(listings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Line-sequence match ratio 2M / (|a| + |b|) for each (listing_a, listing_b) of ``pairs``.
 
     Only candidate pairs reach Python; the line arrays are joined on in the JVM and shipped to
-    the matcher in Arrow batches.
+    the matcher in Arrow batches. The matcher only asks which lines are equal, so lines travel as
+    64-bit hashes.
     """
-    lines = listing_lines(listings)
+    lines = hashed_lines(listings)
     la = lines.select(F.col("listing_id").alias("listing_a"), F.col("lines").alias("lines_a"))
     lb = lines.select(F.col("listing_id").alias("listing_b"), F.col("lines").alias("lines_b"))
     joined = pairs.select("listing_a", "listing_b").join(la, "listing_a").join(lb, "listing_b")

@@ -168,3 +168,14 @@ def test_classes_that_cannot_reach_the_threshold_are_not_compared(spark):
     _, reps = sim._classes(sim.listing_shingles(spark.createDataFrame(rows, "listing_id bigint, opcodes string")))
     assert [tuple(r) for r in sim._candidate_class_pairs(reps, 0.8).collect()] == [(1, 3)]
     assert dict(reps.dtypes)["tokens"] == "array<bigint>"
+
+
+def test_matched_lines_travel_as_hashes(spark):
+    code = "PUSH1 0x80\nMSTORE\nPUSH1 0x80\nSTOP"
+    listings = spark.createDataFrame([(1, code), (2, code.lower().replace("\n", "\r\n") + "\r\nPOP"), (3, None)], "listing_id long, opcodes string")
+    lines = sim.hashed_lines(listings)
+    assert lines.schema["lines"].dataType.simpleString() == "array<bigint>"
+    a, b = (r.lines for r in lines.where("listing_id < 3").orderBy("listing_id").collect())
+    assert a == b[:4] and a[0] == a[2] and len(set(b)) == 4
+    pairs = spark.createDataFrame([(1, 2)], "listing_a long, listing_b long")
+    assert [tuple(r) for r in sim.sequence_ratio(listings, pairs).collect()] == [(1, 2, 4, 8 / 9)]
