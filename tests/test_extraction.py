@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from chainsleuth.functions.columns import packed, unpacked
-from chainsleuth.operators import history
+from chainsleuth.operators import history, traces as tr
 from chainsleuth.plans import extraction as ex
 from chainsleuth.plans import extraction_sql as q
 from comparing import assert_same_rows, data_root, duck
@@ -93,3 +94,19 @@ def test_history_of_points_counts_copies_and_self_transfers_once(spark):
     assert (got.hash, got.contract_tx_count, got.sender_tx_count, got.sender_main_active_days) == ("t3", 2, 3, 3)
     assert (got.distinct_contract_sender_called, got.sender_tx_count_call_contract, got.sender_days_call_contract) == (2, 2, 2)
     assert {r.hash: r.sender_tx_count for r in history.history_features(txs).collect()} == {"t1": 1, "t2": 2, "t3": 3, "t4": 1}
+
+
+def test_call_trees_are_shuffled_once(spark):
+    at, later = datetime(2023, 1, 1), datetime(2023, 1, 2)
+    txs = spark.createDataFrame([("t1", "c", at), ("t1", "c", at), ("t2", None, at)], "hash string, to_address string, block_timestamp timestamp")
+    rows = [
+        ("t1", None, "a", "c", at, 1), ("t1", None, "a", "c", at, 1), ("t1", "0", "c", "b", at, 0), ("t1", "0,3", "c", "c", at, 1),
+        ("t1", "1", "d", "c", later, 1), ("t1", "2", "c", None, at, 0), ("t2", None, "a", "b", at, 1), ("t3", "4", "a", "a", at, 1),
+    ]
+    traces = spark.createDataFrame(rows, "transaction_hash string, trace_address string, from_address string, to_address string, block_timestamp timestamp, status int")
+    found = tr.all_transaction_trace_features(traces, txs)
+    expected = {("t1", 5, 4, 3, 2, 2, 2, 2), ("t2", 1, 2, None, None, None, None, 0), ("t3", 1, 1, 4, 1, None, None, 0)}
+    assert {tuple(r) for r in found.collect()} == expected
+    assert {tuple(r) for r in tr.all_transaction_trace_features(traces, txs, listed_only=True).collect()} == {r for r in expected if r[0] != "t3"}
+    # One shuffle of the traces and one of the transactions.
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") <= 2
