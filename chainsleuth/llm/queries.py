@@ -92,7 +92,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under models learned from nine tenths of them."""
     docs = _table(spark, data_dir, "documents")
-    scored = suffix_tree.score_texts(docs, docs.where(_fold(F.col("doc_id"), 10) != 0))
+    scored = suffix_tree.score_texts(docs, _fold(F.col("doc_id"), 10) != 0)
     return scored.select("doc_id", (_fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

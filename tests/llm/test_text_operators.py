@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 from math import log10
+from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
@@ -198,6 +199,27 @@ def test_scores_do_not_depend_on_what_is_sent_to_tasks(documents, odd_texts, mon
     assert all(found[0][i] == pytest.approx(found[1][i], rel=1e-6) for i in found[0])
 
 
+def test_scores_do_not_depend_on_the_parts_that_places_are_counted_in(documents, odd_texts, monkeypatch):
+    rng = np.random.default_rng(7)
+    texts = [*odd_texts[:7], *(" ".join(f"w{i}" for i in rng.zipf(1.5, 30) % 40) for _ in range(300))]
+    docs, condition, found = documents(texts), F.col("doc_id") % 5 != 0, []
+    for places, learn in ((suffix_tree.PART_PLACES, docs.where(condition)), (suffix_tree.PART_PLACES, condition), (200, condition)):
+        monkeypatch.setattr(suffix_tree, "PART_PLACES", places)
+        found.append({r.doc_id: tuple(r)[1:] for r in suffix_tree.score_texts(docs, learn).collect()})
+    assert len(found[0]) == len(texts)
+    assert all(found[0][i] == pytest.approx(other[i], rel=1e-6) for other in found[1:] for i in found[0])
+
+
+def test_scoring_takes_little_disk(spark, documents):
+    rng = np.random.default_rng(8)
+    docs = documents([" ".join(f"w{i}" for i in rng.zipf(1.3, 1000) % 50_000) for _ in range(2000)])
+    held = lambda: sum(f.stat().st_size for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs() for f in Path(d.getPath()).rglob("shuffle_*.data"))
+    before = held()
+    scores = suffix_tree.score_texts(docs, F.col("doc_id") % 10 != 0)
+    assert len(scores.collect()) == 2000
+    assert held() - before < 15 * 2_000_000
+
+
 def test_a_phrase_stays_known_as_the_corpus_grows(documents):
     rng = np.random.default_rng(2)
     phrase = ["amber kettle hums"] * 6 + ["amber", "kettle", "hums"] * 20
