@@ -13,6 +13,7 @@ so that a part counts its runs, decides on its contexts and scores its places by
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -44,7 +45,10 @@ LEAST_DEVIATION = 3.09
 #: Stands for the end of a text, and before its first word for the start; and what keys of runs are multiplied by.
 END, MIX = 0x1B873593CC9E2D51, 0x2545F4914F6CDD1D
 #: Sums of log10 probabilities are returned in whole steps of this size, which compress better than floats.
-STEP = 2.0**-26
+STEP = 2.0**-23
+
+#: Bytes of text whose places are sent together; each takes some twenty numbers a word.
+PLACE_BLOCK_BYTES = 3 << 20
 
 #: For spelling: letters of context, the share of all places a context must have (which bounds the
 #: contexts), the likelihood ratio it must reach (chi-squared, 31 degrees, 0.1 %), and the weight of
@@ -188,17 +192,18 @@ def places_in(known: np.ndarray, keys: np.ndarray, absent: int = -1) -> np.ndarr
 
 
 def packed(*columns: np.ndarray) -> bytes:
-    """Columns of equal length, compressed with their bytes grouped by place."""
-    raw = b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(len(c), -1).T).tobytes() for c in columns)
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    """Columns of any lengths, compressed with their bytes grouped by place."""
+    raw = b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(len(c), c.itemsize).T).tobytes() for c in columns)
+    return np.array([len(raw), *map(len, columns)], np.int64).tobytes() + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def unpacked(buffer: pa.Buffer, *types: type) -> list[np.ndarray]:
-    raw = np.frombuffer(pa.decompress(buffer[8:], int.from_bytes(buffer[:8].to_pybytes(), "little"), codec="zstd"), np.uint8)
-    widths = [np.dtype(t).itemsize for t in types]
-    rows = len(raw) // sum(widths)
-    ends = np.cumsum(widths) * rows
-    return [np.ascontiguousarray(raw[end - width * rows : end].reshape(width, rows).T).view(t).ravel() for t, width, end in zip(types, widths, ends)]
+    size, *lengths = np.frombuffer(buffer, np.int64, 1 + len(types)).tolist()
+    raw, at, columns = np.frombuffer(pa.decompress(buffer[8 * (1 + len(types)) :], size, codec="zstd"), np.uint8), 0, []
+    for kind, length in zip(map(np.dtype, types), lengths):
+        columns.append(np.ascontiguousarray(raw[at : at + length * kind.itemsize].reshape(kind.itemsize, length).T).view(kind).ravel())
+        at += length * kind.itemsize
+    return columns
 
 
 def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -272,12 +277,28 @@ class Vocabulary:
         return np.where(middle == self.end, self.end, before), middle, last
 
 
-def by_part(parts: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    def packed_places(self, before: np.ndarray, middle: np.ndarray, last: np.ndarray, owner: np.ndarray, spelled: np.ndarray) -> bytes:
+        """Places with their texts' rows and how their middle words are spelled. Hashes stand apart from the short codes."""
+        held = [self.holds(c) for c in (before, middle, last)]
+        short = [np.where(h, c, len(self.n)).astype(np.int32) for h, c in zip(held, (before, middle, last))]
+        return packed(*short, np.diff(owner, prepend=np.int32(0)), *(c[~h] for h, c in zip(held, (before, middle, last))), spelled[~held[1]])
+
+    def unpacked_places(self, buffer: pa.Buffer) -> list[np.ndarray]:
+        *short, owner, before, middle, last, of_rare = unpacked(buffer, *[np.int32] * 4, *[np.int64] * 3, np.float32)
+        rare, places = [c == len(self.n) for c in short], [c.astype(np.int64) for c in short]
+        for column, at, hashes in zip(places, rare, (before, middle, last)):
+            column[at] = hashes
+        spelled = np.zeros(len(owner), np.float32)
+        spelled[rare[1]] = of_rare
+        return [*places, np.cumsum(owner, dtype=np.int32), spelled]
+
+
+def by_part(parts: np.ndarray, *columns: np.ndarray, pack: Callable[..., bytes] = packed) -> tuple[np.ndarray, list[bytes]]:
     """The parts that occur, and the packed columns of each."""
     order = np.argsort(parts.astype(np.uint16), kind="stable")
     parts, columns = parts[order], [c[order] for c in columns]
     firsts = np.flatnonzero(np.diff(parts, prepend=-1))
-    return parts[firsts], [packed(*(c[a:b] for c in columns)) for a, b in zip(firsts, [*firsts[1:], len(parts)])]
+    return parts[firsts], [pack(*(c[a:b] for c in columns)) for a, b in zip(firsts, [*firsts[1:], len(parts)])]
 
 
 def part_rows(kinds: np.ndarray, parts: np.ndarray, data: list[bytes]) -> pa.RecordBatch:
@@ -400,7 +421,7 @@ class PartTree:
         score[rare] += np.where(n > 0, np.log10(np.maximum(n, 1) / known.mass), log_unseen + spelled[rare])
         rows, at = np.unique(owner, return_inverse=True)
         seen = np.bincount(at[rare], n > 0, len(rows)).astype(np.int32)
-        return packed(rows, steps(np.bincount(at, score, len(rows))), seen, steps(np.bincount(at[rare], np.log10(n + 0.1), len(rows))))
+        return packed(np.diff(rows, prepend=np.int32(0)), steps(np.bincount(at, score, len(rows))), seen, steps(np.bincount(at[rare], np.log10(n + 0.1), len(rows))))
 
 
 def of_texts(doc_id: pa.DataType) -> pa.StructType:
@@ -450,7 +471,7 @@ def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
 
     def placed(batches):
         known, spelling, task, block = sent.value, sent_spelling.value, TaskContext.get().partitionId(), 0
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, PLACE_BLOCK_BYTES):
             table = word_table(texts, SPACED)
             codes = known.codes(word_hashes(table.words))
             places, lengths = known.places(table, codes), np.diff(table.first)
@@ -460,7 +481,7 @@ def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
                 spelled[~found] = spelling.spelled(as_bytes(table.words.filter(pa.array(~found))))
             owner = np.repeat(np.arange(len(texts), dtype=np.int32) if scored else np.full(len(texts), -1, np.int32), lengths + 1)
             of_middle = np.concatenate([np.zeros(1, np.float32), np.insert(spelled[table.codes], table.first[1:], 0)[:-1]])
-            keys, data = by_part(keys, *places, owner, of_middle)
+            keys, data = by_part(keys, *places, owner, of_middle, pack=known.packed_places)
             lists = pa.nulls(len(keys), pa.list_(of_texts(rows["doc_id"].type)))
             yield with_block(part_rows(LEARNED + keys % 2, keys // 2, data), task << 32 | block, lists)
             if scored:
@@ -474,7 +495,6 @@ def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
     def judged(batches):
         known = sent.value
         rows = ((batch, i, *key) for batch in batches for i, key in enumerate(zip(batch["part"].to_pylist(), batch["kind"].to_pylist())))
-        chunk = lambda batch, i: unpacked(batch["data"][i].as_buffer(), *[np.int64] * 3, np.int32, np.float32)
         joined = lambda found, width: [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * width
         for _, of_part in groupby(rows, itemgetter(2)):
             far, tree = [], None
@@ -485,7 +505,7 @@ def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
                 if kind == TEXTS:
                     yield from (batch.slice(i, 1).select(["data", "block", "texts"]) for batch, i, *_ in of_kind)
                     continue
-                found = ((batch, i, chunk(batch, i)) for batch, i, *_ in of_kind)
+                found = ((batch, i, known.unpacked_places(batch["data"][i].as_buffer())) for batch, i, *_ in of_kind)
                 if tree is None:
                     found = list(found) if kind == LEARNED else found
                     tree = PartTree.of(known, joined(far, 4), *joined([c[:3] for _, _, c in found] if kind == LEARNED else [], 3))
@@ -499,6 +519,7 @@ def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
         n_known, log, score = (np.array(c) for c in (n_known, log, score))
         for data in table["data"].drop_null():
             rows, of_runs, seen, of_rare = unpacked(data.as_buffer(), np.int32, np.int64, np.int32, np.int64)
+            rows = np.cumsum(rows)
             score[rows] += of_runs * STEP
             n_known[rows] += seen
             log[rows] += of_rare * STEP
@@ -506,5 +527,5 @@ def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
 
     of_block = f"block long, texts array<struct<{with_id(docs, 'n_tokens long, known long, log double, score double')}>>"
     places = texts.mapInArrow(placed, f"part int, kind int, data binary, {of_block}")
-    dealt = places.unionByName(far_pairs(learn, words, sent), allowMissingColumns=True).repartition("part").sortWithinPartitions("part", "kind")
+    dealt = places.unionByName(far_pairs(learn, words, sent), allowMissingColumns=True).repartition(sent.value.parts, "part").sortWithinPartitions("part", "kind")
     return dealt.mapInArrow(judged, f"data binary, {of_block}").groupBy("block").applyInArrow(joined_up, with_id(docs, "n_tokens long, n_known long, train_tokens long, base_score double, score double"))
